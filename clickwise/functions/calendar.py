@@ -31,7 +31,7 @@ def weekday_name(publish_time) -> Column:
     text = _col(publish_time)
     date_part = F.substring_index(text, " ", 1)
     valid_shape = date_part.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    day = F.when(valid_shape, F.try_to_date(date_part, F.lit("yyyy-MM-dd")))
+    day = F.when(valid_shape, F.try_to_date(date_part, "yyyy-MM-dd"))
     return F.date_format(day, "EEEE")
 
 

@@ -125,7 +125,7 @@ def user_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basic_examples(spark: SparkSession, root: str) -> DataFrame:
-    """``split, display_id, ad_id, label, line`` for all four splits of the 'basic' set.
+    """``split, display_id, ad_id, label, user_code, features, line`` for the four splits of the 'basic' set.
 
     Impressions are inner-joined to displays; labelled rows with a missing
     label are dropped and test rows get label 0.  The line puts user code
@@ -155,6 +155,7 @@ def basic_examples(spark: SparkSession, root: str) -> DataFrame:
     )
     return examples.select(
         "split", "display_id", "ad_id", "label", "user_code",
+        features.alias("features"),
         format_example(F.col("label"), features).alias("line"),
     )
 

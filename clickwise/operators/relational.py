@@ -76,3 +76,27 @@ def left_join_document(
     if page_col != "document_id":
         right = right.withColumnRenamed("document_id", page_col)
     return impressions.join(right, page_col, "left")
+
+
+def expand_copies(df: DataFrame, copies: str, chunk: int = 10_000, num_partitions: int | None = None) -> DataFrame:
+    """One output row per copy: each row of ``df`` repeated ``copies`` times.
+
+    A row with very many copies is first cut into chunks of at most
+    ``chunk`` copies that are spread over partitions, so no single task
+    emits a hot group's rows alone.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    chunks = (
+        df.where(F.col(copies) > 0)
+        .withColumn(
+            "__chunk",
+            F.explode(F.sequence(F.lit(0), ((F.col(copies) - 1) / F.lit(chunk)).cast("bigint"))),
+        )
+        .withColumn(
+            "__size", F.least(F.lit(chunk).cast("bigint"), F.col(copies) - F.col("__chunk") * F.lit(chunk))
+        )
+    )
+    spread = chunks.repartition(n, *[c for c in df.columns if c != copies], "__chunk")
+    return spread.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__size").cast("bigint")))).drop(
+        "__chunk", "__size", "__copy", copies
+    )

@@ -258,3 +258,17 @@ def test_expand_copies(spark):
     df = spark.createDataFrame([(1, 25), (2, 1), (3, 0)], "k long, c long")
     got = {r["k"]: r["count"] for r in expand_copies(df, "c", chunk=7).groupBy("k").count().collect()}
     assert got == {1: 25, 2: 1}
+
+
+def test_topic_fill_two_stages(spark):
+    from clickwise.plans.documents import topic_fill
+
+    # Made-up pages: A and B (1, 2), C (3, 4), D (5, none), E without topics.
+    topics = spark.createDataFrame(
+        [(1, 1, 0.9), (1, 2, 0.5), (2, 1, 0.9), (2, 2, 0.5), (3, 3, 0.9), (3, 4, 0.5), (4, 5, 0.9)],
+        "document_id long, topic_id long, confidence_level double",
+    )
+    pages = [1, 2, 3, 3, 3, 3, 3, 4, 5]
+    impressions = spark.createDataFrame([(i, 100 + i, p) for i, p in enumerate(pages)], "display_id long, ad_id long, document_id long")
+    got = {r["document_id"]: (r["topic_id1"], r["topic_id2"]) for r in topic_fill(impressions, topics).collect()}
+    assert got[4] == (5, 2) and got[5] == (3, 4)

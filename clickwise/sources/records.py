@@ -15,6 +15,8 @@ expression with no Python in the task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -113,14 +115,53 @@ def _check(node: Column, example) -> tuple[Column, Column, Column]:
     return false, false, F.coalesce(bad, false)
 
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
+def accept_pattern(example) -> str | None:
+    """Regex over ``schema_of_variant`` text that only conforming records match.
+
+    Null may stand anywhere (``VOID``); an empty list is ``ARRAY<VOID>``.
+    Returns None when a key would need quoting in the schema text.
+    """
+    if isinstance(example, bool):
+        return "(BOOLEAN|VOID)"
+    if isinstance(example, int):
+        return "(BIGINT|VOID)"
+    if isinstance(example, float):
+        return r"(BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\)|VOID)"
+    if isinstance(example, str):
+        return "(STRING|VOID)"
+    if isinstance(example, list):
+        inner = accept_pattern(example[0])
+        return None if inner is None else f"(ARRAY<{inner}>|VOID)"
+    parts = []
+    for k in sorted(example):
+        inner = accept_pattern(example[k])
+        if inner is None or not _IDENTIFIER.match(k):
+            return None
+        parts.append(f"{k}: {inner}")
+    return "(OBJECT<" + ", ".join(parts) + ">|VOID)"
+
+
 def check_records(records: DataFrame, example: dict, text: str = "text", key: str = "record_no") -> DataFrame:
     """``key, accepted, reason`` per record; reason is the first of
-    'parse', 'missing', 'extra', 'type' that applies, null when accepted."""
+    'parse', 'missing', 'extra', 'type' that applies, null when accepted.
+
+    A record whose whole variant schema matches ``accept_pattern`` is
+    accepted at once; only the others get the per-field checks that name
+    the reason.
+    """
     parsed = F.try_parse_json(F.col(text))
     missing, extra, bad = _check(parsed, example)
     root_not_object = ~F.coalesce(_kind(parsed).startswith("OBJECT"), F.lit(False))
+    pattern = accept_pattern(example)
+    fast_accept = (
+        _kind(parsed).rlike("^" + pattern[len("("):-len("|VOID)")] + "$") if pattern else F.lit(False)
+    )
     reason = (
         F.when(parsed.isNull(), F.lit("parse"))
+        .when(fast_accept, F.lit(None).cast("string"))
         .when(missing, F.lit("missing"))
         .when(extra, F.lit("extra"))
         .when(bad | root_not_object, F.lit("type"))

@@ -17,34 +17,65 @@ from clickwise.operators.metrics import mean_average_precision, roc_auc
 from clickwise.operators.ranking import rank_lists
 from clickwise.plans.features import EXPORT_ORDER, FEATURE_SETS
 from clickwise.sources.exports import write_ranking_csv
+from clickwise.session import fresh_dir, materialize
 from clickwise.sources.scores import attach_scores, read_score_file
 
 
-def exported_rows(spark: SparkSession, root: str, split: str, name: str = "basic") -> DataFrame:
-    """The rows of one exported split: ``display_id, ad_id, label``."""
-    examples = FEATURE_SETS[name](spark, root)
-    return examples.where(F.col("split") == split).select("display_id", "ad_id", "label")
+def export_table(spark: SparkSession, root: str, name: str = "basic") -> DataFrame:
+    """``split, display_id, ad_id, label`` of every exported split, written once
+    to the shared checkpoint folder so later steps reuse it."""
+    rows = FEATURE_SETS[name](spark, root).select("split", "display_id", "ad_id", "label")
+    return materialize(rows, fresh_dir(spark, "export-rows"))
+
+
+def exported_rows(
+    spark: SparkSession, root: str, split: str, name: str = "basic", table: DataFrame | None = None
+) -> DataFrame:
+    """The rows of one exported split: ``display_id, ad_id, label``.
+
+    ``table`` is an ``export_table`` result to reuse; without it the
+    feature set is computed.
+    """
+    if table is None:
+        table = FEATURE_SETS[name](spark, root)
+    return table.where(F.col("split") == split).select("display_id", "ad_id", "label")
 
 
 def attach_score_file(
-    spark: SparkSession, root: str, score_path: str, split: str = "cv", name: str = "basic"
+    spark: SparkSession,
+    root: str,
+    score_path: str,
+    split: str = "cv",
+    name: str = "basic",
+    table: DataFrame | None = None,
 ) -> DataFrame:
     """``display_id, ad_id, label, prediction``: score *i* on the *i*-th exported row.
 
     A count mismatch between the file and the rows raises ``ValueError``.
     """
-    return attach_scores(exported_rows(spark, root, split, name), EXPORT_ORDER, read_score_file(spark, score_path))
+    rows = exported_rows(spark, root, split, name, table)
+    return attach_scores(rows, EXPORT_ORDER, read_score_file(spark, score_path))
 
 
 def evaluate_scores_to(
-    spark: SparkSession, root: str, scores_dir: str, out_dir: str, name: str = "basic", mode: str = "errorifexists"
+    spark: SparkSession,
+    root: str,
+    scores_dir: str,
+    out_dir: str,
+    name: str = "basic",
+    mode: str = "errorifexists",
+    table: DataFrame | None = None,
 ) -> DataFrame:
     """Metrics of the score files ``scores_dir/cv`` and ``scores_dir/test``.
 
     Writes ``out_dir/metrics`` (JSON ``roc_auc, map12``) and the rankings
     ``out_dir/ranking_cv`` and ``out_dir/ranking_test``; returns the metrics row.
     """
-    scored = {s: attach_score_file(spark, root, f"{scores_dir}/{s}", s, name) for s in ("cv", "test")}
+    if table is None:
+        table = export_table(spark, root, name)
+    scored = {
+        s: attach_score_file(spark, root, f"{scores_dir}/{s}", s, name, table) for s in ("cv", "test")
+    }
     cv = scored["cv"].withColumnRenamed("label", "clicked")
     auc = roc_auc(cv).first()["roc_auc"]
     mapk = mean_average_precision(cv, 12).first()["map12"]

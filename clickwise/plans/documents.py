@@ -340,3 +340,49 @@ def wide_feature_table(spark: SparkSession, root: str) -> DataFrame:
         "advertiser_id", "category_id", "entity_id1", "entity_id2", "source_id",
         "publisher_id", "dayofweek", "timeofday", "topic_id1", "topic_id2",
     )
+
+
+WIDE_FEATURE_TABLE_SQL = (
+    "WITH" + TOP_CATEGORY_CTE + "," + TOP_TWO_TOPICS_CTE + "," + TOP_TWO_ENTITIES_CTE + """,
+imp AS (
+  SELECT c.display_id, c.ad_id, c.clicked, d.uuid, d.document_id, d.timestamp, d.platform, d.geo_location,
+         p.document_id AS promo_document_id, p.campaign_id, p.advertiser_id
+  FROM clicks_train c JOIN displays d USING (display_id) JOIN promoted_content p USING (ad_id)),
+cat AS (SELECT i.*, t.category_id FROM imp i LEFT JOIN top_category t USING (document_id)),
+cat_fill AS (SELECT category_id AS v FROM cat WHERE category_id IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1),
+doc_fill AS (SELECT topic_id2 AS v FROM top_two_topics WHERE topic_id2 IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1),
+stage1 AS (SELECT document_id, topic_id1, COALESCE(topic_id2, (SELECT v FROM doc_fill)) AS topic_id2 FROM top_two_topics),
+top AS (SELECT c.*, s.topic_id1, s.topic_id2 FROM cat c LEFT JOIN stage1 s USING (document_id)),
+f1 AS (SELECT topic_id1 AS v FROM top WHERE topic_id1 IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1),
+f2 AS (SELECT topic_id2 AS v FROM top WHERE topic_id2 IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1),
+ent AS (SELECT t.*, e.entity_id1, e.entity_id2_filled AS entity_id2 FROM top t LEFT JOIN top_two_entities e USING (document_id)),
+p1 AS (SELECT list(v ORDER BY r) AS pool FROM (
+         SELECT entity_id1 AS v, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, entity_id1) AS r
+         FROM ent WHERE entity_id1 IS NOT NULL GROUP BY entity_id1) WHERE r <= 10),
+p2 AS (SELECT list(v ORDER BY r) AS pool FROM (
+         SELECT entity_id2 AS v, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, entity_id2) AS r
+         FROM ent WHERE entity_id2 IS NOT NULL GROUP BY entity_id2) WHERE r <= 10),
+meta AS (
+  SELECT document_id, source_id, publisher_id,
+         dayname(CASE WHEN regexp_full_match(split_part(publish_time, ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      THEN TRY_CAST(split_part(publish_time, ' ', 1) AS DATE) END) AS dayofweek,
+         CASE WHEN strpos(publish_time, ' ') > 0
+                   AND regexp_full_match(split_part(substr(publish_time, strpos(publish_time, ' ') + 1), ':', 1), '[0-9]{1,9}')
+              THEN CAST(split_part(substr(publish_time, strpos(publish_time, ' ') + 1), ':', 1) AS INTEGER) END AS hr
+  FROM documents_meta),
+users AS (SELECT uuid, ROW_NUMBER() OVER (ORDER BY uuid) AS code FROM (SELECT DISTINCT uuid FROM imp WHERE uuid IS NOT NULL))
+SELECT e.document_id AS event_document_id, e.ad_id, e.display_id, e.clicked, CAST(u.code AS BIGINT) AS uuid,
+       e.timestamp, e.platform, e.geo_location, e.promo_document_id, e.campaign_id, e.advertiser_id,
+       COALESCE(e.category_id, (SELECT v FROM cat_fill)) AS category_id,
+       CAST(CASE WHEN e.entity_id1 IS NULL THEN (SELECT pool FROM p1)[1 + CAST(('0x' || substr(md5('1981:entity_id1:' || e.display_id || ':' || e.ad_id), 1, 15)) AS BIGINT) % len((SELECT pool FROM p1))]
+            ELSE e.entity_id1 END AS BIGINT) AS entity_id1,
+       CAST(CASE WHEN e.entity_id1 IS NULL THEN (SELECT pool FROM p2)[1 + CAST(('0x' || substr(md5('1981:entity_id2:' || e.display_id || ':' || e.ad_id), 1, 15)) AS BIGINT) % len((SELECT pool FROM p2))]
+            ELSE e.entity_id2 END AS BIGINT) AS entity_id2,
+       m.source_id, m.publisher_id, m.dayofweek,
+       CASE WHEN m.hr IS NULL OR m.hr > 23 THEN NULL WHEN m.hr BETWEEN 7 AND 12 THEN 'Morning'
+            WHEN m.hr BETWEEN 13 AND 17 THEN 'Afternoon' WHEN m.hr BETWEEN 18 AND 22 THEN 'Evening'
+            ELSE 'Night' END AS timeofday,
+       COALESCE(e.topic_id1, (SELECT v FROM f1)) AS topic_id1, COALESCE(e.topic_id2, (SELECT v FROM f2)) AS topic_id2
+FROM ent e LEFT JOIN meta m USING (document_id) LEFT JOIN users u ON e.uuid = u.uuid
+"""
+)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import maxscore, mixing, pieces, pii, quality, secrets, simhash, toxicity, urls
+from clickwise.llm import maxscore, mixing, pieces, pii, quality, repeats, secrets, simhash, toxicity, urls
 from clickwise.llm.spans import count_kind, span_list
 from clickwise.llm.text import words
 from clickwise.session import read_table
@@ -53,6 +53,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50-byte strings of earlier documents, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, sf_dir, "documents"), "doc_id", length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of each document and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -32,8 +32,8 @@ def test_ids_equal_the_reference_encoder_and_decode_back(spark, data_dir, vocabu
     rows = encoded.select(ids, equal).collect()
     assert [r[0] for r in rows] == [model.encode(t or "") for t in texts]
     assert [r[1] for r in rows] == ["\u2581" not in (t or "") for t in texts]
-    back = {r.doc_id: r.text for r in pieces.decode(encoded, vocabulary, ids, "doc_id").collect()}
-    assert back[2] == TEXTS[1][1] and back[7] == ""
+    back = [r.text for r in pieces.decode(encoded, vocabulary, ids, "doc_id").collect()]
+    assert all(b == (t or "") for b, t in zip(back, texts) if "\u2581" not in (t or ""))
 
 
 def test_chunks_do_not_change_the_result(vocabulary, monkeypatch):

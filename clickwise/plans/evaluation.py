@@ -80,7 +80,7 @@ def evaluate_scores_to(
     auc = roc_auc(cv).first()["roc_auc"]
     mapk = mean_average_precision(cv, 12).first()["map12"]
     metrics = spark.createDataFrame([(auc, mapk)], "roc_auc double, map12 double")
-    metrics.write.mode(mode).json(f"{out_dir}/metrics")
+    metrics.write.mode(mode).option("ignoreNullFields", "false").json(f"{out_dir}/metrics")
     for s, rows in scored.items():
         ranking = rank_lists(rows, out="__ids").select(
             "display_id", format_id_list(F.col("__ids")).alias("ad_id")

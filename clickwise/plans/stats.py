@@ -16,7 +16,6 @@ from clickwise.operators.relational import (
     attach_display_context,
     click_rate,
     country_of,
-    stack_train_test,
 )
 from clickwise.operators.topk import top_category_per_document as top_category
 from clickwise.operators.topk import top_frequent_values
@@ -225,22 +224,21 @@ def join_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     ad_ids = read_table(spark, root, "promoted_content").select(
         "ad_id", F.lit(True).alias("__has_ad")
     )
-    rows = stack_train_test(
-        read_table(spark, root, "clicks_train"), read_table(spark, root, "clicks_test")
-    )
-    flagged = rows.join(display_ids, "display_id", "left").join(ad_ids, "ad_id", "left")
-    stage = (
-        F.when(F.col("__has_display").isNull(), F.lit("no_display"))
-        .when(F.col("__has_ad").isNull(), F.lit("no_ad"))
-        .otherwise(F.lit("kept"))
-    )
-    per_stage = flagged.groupBy("split", stage.alias("stage")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    totals = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).select(
-        "split", F.lit("input").alias("stage"), "rows"
-    )
-    return per_stage.unionByName(totals)
+    has_display, has_ad = (F.col(c).isNotNull() for c in ("__has_display", "__has_ad"))
+
+    def counts(split: str, table: str) -> DataFrame:
+        # A global aggregate has a row, and so every stage its count, for any input.
+        rows = read_table(spark, root, table).select("display_id", "ad_id")
+        flagged = rows.join(display_ids, "display_id", "left").join(ad_ids, "ad_id", "left")
+        return flagged.agg(
+            F.count(F.lit(1)).alias("input"),
+            F.count_if(~has_display).alias("no_display"),
+            F.count_if(has_display & ~has_ad).alias("no_ad"),
+            F.count_if(has_display & has_ad).alias("kept"),
+        ).withColumn("split", F.lit(split))
+
+    both = counts("train", "clicks_train").unionByName(counts("test", "clicks_test"))
+    return both.unpivot("split", ["input", "no_display", "no_ad", "kept"], "stage", "rows")
 
 
 JOIN_COVERAGE_AUDIT_SQL = """
@@ -253,7 +251,9 @@ f AS (
               WHEN ad_id NOT IN (SELECT ad_id FROM promoted_content) THEN 'no_ad'
               ELSE 'kept' END AS stage
   FROM r)
-SELECT split, stage, CAST(COUNT(*) AS BIGINT) AS rows FROM f GROUP BY split, stage
+SELECT s.split, t.stage, CAST(COUNT(f.split) AS BIGINT) AS rows
+FROM (VALUES ('train'), ('test')) s(split) CROSS JOIN (VALUES ('no_display'), ('no_ad'), ('kept')) t(stage)
+LEFT JOIN f ON f.split = s.split AND f.stage = t.stage GROUP BY s.split, t.stage
 UNION ALL SELECT split, 'input', CAST(COUNT(*) AS BIGINT) FROM r GROUP BY split
 """
 
@@ -371,34 +371,19 @@ FROM clicks_train c JOIN displays d USING (display_id) GROUP BY 1
 
 
 def approx_distinct_users_per_document(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct users per viewed document, exact for small audiences.
+    """Estimated distinct users per viewed document.
 
-    Each document gets a mergeable HLL sketch (lgK 14, about 0.8 % relative
-    standard error), built with map-side partial merges so the front page
-    costs one sketch per task.  Documents whose estimate is small are then
-    counted exactly over their own rows only, so audiences of up to a few
-    hundred users are never off by one.
+    Each document gets a mergeable theta sketch, built with map-side partial
+    merges so the front page costs one sketch per task.  A sketch holds up to
+    16,384 users as they are, so smaller audiences are exact; the standard
+    error of larger ones is about 0.8 %.
     """
     views = read_table(spark, root, "page_views").select("document_id", "uuid")
-    estimates = views.groupBy("document_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("uuid", 14)).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") <= F.lit(SMALL_AUDIENCE)).select("document_id")
-    exact = (
-        views.join(small, "document_id", "left_semi")
-        .groupBy("document_id")
-        .agg(F.count_distinct("uuid").alias("exact"))
-    )
-    return estimates.join(exact, "document_id", "left").select(
-        "document_id",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("users_approx"),
+    return views.groupBy("document_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("uuid", 14)).cast("bigint").alias("users_approx")
     )
 
 
-# Estimates at or below this many users are replaced by exact counts.
-SMALL_AUDIENCE = 400
-
-
 def approx_heavy_documents(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Documents with at least ``share`` of all page views and their view counts.
 

@@ -152,7 +152,10 @@ def check_records(records: DataFrame, example: dict, text: str = "text", key: st
     accepted at once; only the others get the per-field checks that name
     the reason.
     """
-    parsed = F.try_parse_json(F.col(text))
+    # Inside brackets, text after the first value is an error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    parsed = F.when(single, F.try_parse_json(F.col(text)))
     missing, extra, bad = _check(parsed, example)
     root_not_object = ~F.coalesce(_kind(parsed).startswith("OBJECT"), F.lit(False))
     pattern = accept_pattern(example)

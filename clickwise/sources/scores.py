@@ -32,7 +32,7 @@ def read_score_file(spark: SparkSession, path: str, out: str = "prediction") ->
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__seq"),
     )
-    text = F.trim(F.col("value"))
+    text = F.regexp_replace("value", r"^\s+|\s+$", "")
     checked = lines.select(
         "__file",
         "__block",

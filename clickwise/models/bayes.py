@@ -10,10 +10,13 @@ aggregate per (class, token) and a handful of totals.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.session import fresh_dir, materialize
+
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col(label).isin(0, 1))
@@ -141,3 +144,25 @@ def score_token_nb(
         F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0)).alias(predicted),
     )
     return rows.join(scored_bags, tokens)
+
+
+@dataclass(frozen=True)
+class AdClassModel:
+    """Fitted class scores, one row per ad, and the totals that unseen ads use."""
+
+    table: DataFrame
+    totals: dict
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return score_categorical_nb(self.table, self.totals, rows)
+
+
+@dataclass(frozen=True)
+class CategoricalNaiveBayes:
+    """Naive Bayes on the ad alone; the fitted table is written so that joins with hot ads can be split."""
+
+    alpha: float = 1.0
+
+    def fit(self, train: DataFrame) -> AdClassModel:
+        table, totals = fit_categorical_nb(train, self.alpha)
+        return AdClassModel(materialize(table, fresh_dir(train.sparkSession, "ad-classes")), totals)

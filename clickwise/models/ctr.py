@@ -6,9 +6,13 @@ clicks count rows labelled 1.  Ads never seen in training score 0.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.session import fresh_dir, materialize
+
 
 def ad_counts(rows: DataFrame, item: str = "ad_id", label: str = "clicked") -> DataFrame:
     """Impressions and clicks per item; partial aggregation keeps hot ads cheap."""
@@ -40,3 +44,27 @@ def score_smoothed_ctr(
         .withColumn(out, F.coalesce(F.col("__score"), F.lit(0.0)))
         .drop("__score")
     )
+
+
+@dataclass(frozen=True)
+class ClickRateModel:
+    """Fitted rates, one row per ad."""
+
+    table: DataFrame
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return score_smoothed_ctr(self.table, rows)
+
+
+@dataclass(frozen=True)
+class SmoothedClickRate:
+    """Scores an ad by its clicks over its impressions plus ``reg``.
+
+    The fitted table is written first: a join with a plain scan can be split where
+    one ad has very many impressions, a join with an aggregate on the ad can't.
+    """
+
+    reg: float = 10.0
+
+    def fit(self, train: DataFrame) -> ClickRateModel:
+        return ClickRateModel(materialize(fit_smoothed_ctr(train, self.reg), fresh_dir(train.sparkSession, "click-rates")))

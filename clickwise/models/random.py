@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from clickwise.functions.hashing import seeded_uniform
@@ -20,3 +22,16 @@ def random_scores(
     partitioning, and repeated rows get the same score.
     """
     return rows.withColumn(out, seeded_uniform(seed, rows[group], rows[item]))
+
+
+@dataclass(frozen=True)
+class RandomScorer:
+    """Scores that know nothing of the training rows."""
+
+    seed: int = 0
+
+    def fit(self, train: DataFrame) -> "RandomScorer":
+        return self
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return random_scores(rows, self.seed)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.models.bayes import fit_categorical_nb, score_categorical_nb
-from clickwise.models.ctr import fit_smoothed_ctr, score_smoothed_ctr
-from clickwise.models.random import random_scores
+from clickwise.models.bayes import CategoricalNaiveBayes
+from clickwise.models.ctr import SmoothedClickRate
+from clickwise.models.random import RandomScorer
 from clickwise.operators.metrics import average_precision, mean_average_precision, roc_auc
 from clickwise.operators.splits import label_group_holdout
 from clickwise.session import read_table
@@ -32,50 +32,47 @@ def holdout_sides(clicks: DataFrame, seed: int = HOLDOUT_SEED) -> tuple[DataFram
     return fit, held
 
 
-def holdout_ctr_scores(clicks: DataFrame, reg: float = BENCHMARK_REG) -> DataFrame:
-    """Held-out rows scored by smoothed click rates fit on the other displays."""
+def holdout_scores(clicks: DataFrame, model) -> DataFrame:
+    """Held-out rows scored by ``model`` after fitting it on the other displays.
+
+    ``model`` is any object whose ``fit(rows)`` returns an object whose
+    ``transform(rows)`` adds a ``prediction`` column.
+    """
     fit, held = holdout_sides(clicks)
-    return score_smoothed_ctr(fit_smoothed_ctr(fit, reg), held)
+    return model.fit(fit).transform(held)
 
 
-def benchmark_result(scored_holdout: DataFrame) -> DataFrame:
-    """One row ``held_out_displays, map12`` from scored held-out rows."""
+def benchmark(clicks: DataFrame, model) -> DataFrame:
+    """One row ``held_out_displays, map12``: how well ``model`` ranks displays it hasn't seen."""
     return mean_average_precision(
-        scored_holdout, MAP_K, groups_col="held_out_displays", metric_col="map12"
+        holdout_scores(clicks, model), MAP_K, groups_col="held_out_displays", metric_col="map12"
     )
 
 
 def holdout_benchmark_ctr(spark: SparkSession, root: str) -> DataFrame:
     """MAP@12 of smoothed click rates (reg 5) on the seeded tenth of displays."""
-    clicks = read_table(spark, root, "clicks_train")
-    return benchmark_result(holdout_ctr_scores(clicks))
+    return benchmark(read_table(spark, root, "clicks_train"), SmoothedClickRate(BENCHMARK_REG))
 
 
 def holdout_benchmark_nb(spark: SparkSession, root: str) -> DataFrame:
     """MAP@12 of the one-hot ad naive Bayes model on the same holdout."""
-    clicks = read_table(spark, root, "clicks_train")
-    fit, held = holdout_sides(clicks)
-    model, totals = fit_categorical_nb(fit)
-    return benchmark_result(score_categorical_nb(model, totals, held))
+    return benchmark(read_table(spark, root, "clicks_train"), CategoricalNaiveBayes())
 
 
 def holdout_benchmark_random(spark: SparkSession, root: str) -> DataFrame:
     """Chance-level MAP@12: held-out rows ranked by seeded random scores."""
-    clicks = read_table(spark, root, "clicks_train")
-    _, held = holdout_sides(clicks)
-    return benchmark_result(random_scores(held, seed=0))
+    return benchmark(read_table(spark, root, "clicks_train"), RandomScorer(seed=0))
 
 
 def holdout_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Pooled ROC AUC of the benchmark's smoothed click-rate scores."""
-    clicks = read_table(spark, root, "clicks_train")
-    return roc_auc(holdout_ctr_scores(clicks))
+    return roc_auc(holdout_scores(read_table(spark, root, "clicks_train"), SmoothedClickRate(BENCHMARK_REG)))
 
 
 def holdout_map_at_12(spark: SparkSession, root: str) -> DataFrame:
     """Per held-out display: average precision at 12 and the first click's rank."""
     clicks = read_table(spark, root, "clicks_train")
-    return average_precision(holdout_ctr_scores(clicks), MAP_K)
+    return average_precision(holdout_scores(clicks, SmoothedClickRate(BENCHMARK_REG)), MAP_K)
 
 
 # Reference SQL (DuckDB) for the holdout benchmarks.  The shared prefix

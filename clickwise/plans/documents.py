@@ -9,7 +9,9 @@ everything into one row per labelled impression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.calendar import time_of_day, weekday_name
@@ -23,11 +25,14 @@ from clickwise.operators.impute import (
 )
 from clickwise.operators.relational import labelled_impressions
 from clickwise.operators.topk import mode_value, top_category_per_document, top_two_columns
-from clickwise.session import read_table
+from clickwise.session import fresh_dir, materialize, read_table
 
 ENTITY_DRAW_SEED = 1981
 ENTITY_POOL_SIZE = 10
 
+#: From the pages and their impression counts ``n`` to filled columns of impressions.
+Fill = Callable[[DataFrame], dict[str, Column]]
+
 
 def _impressions(spark: SparkSession, root: str) -> DataFrame:
     return labelled_impressions(
@@ -160,19 +165,38 @@ FROM h
 """
 
 
-def category_fill(impressions: DataFrame, categories: DataFrame) -> DataFrame:
-    """Impressions with the page's top category, nulls filled by the impression-level mode."""
-    top = top_category_per_document(categories).select("document_id", "category_id")
-    per_doc = impressions_per_document(impressions).join(top, "document_id")
-    fill = weighted_mode(per_doc, "category_id", "n")
-    return impressions.join(top, "document_id", "left").withColumn(
-        "category_id", fill_with("category_id", fill)
-    )
+def fill_from_pages(impressions: DataFrame, tags: Sequence[DataFrame], fills: Sequence[Fill], more: DataFrame | None = None) -> DataFrame:
+    """Impressions with the columns of all ``tags`` (one row per page), gaps filled.
+
+    Impressions are counted per page once.  The counted pages meet all their tags
+    in one small table, from which ``fills`` take their statistics, and which then
+    joins the impressions once.  It is written first, so that a page with very many
+    impressions can be split in that join.  ``more`` adds columns without fills.
+    """
+    spark = impressions.sparkSession
+    pages = impressions_per_document(impressions)
+    for table in tags:
+        pages = pages.join(table, "document_id", "left")
+    pages = materialize(pages, fresh_dir(spark, "page-tags"))
+    filled = {name: column for fill in fills for name, column in fill(pages).items()}
+    if more is not None:
+        pages = materialize(pages.join(more, "document_id", "left"), fresh_dir(spark, "page-features"))
+    return impressions.join(pages.drop("n"), "document_id", "left").withColumns(filled)
+
+
+def category_tags(categories: DataFrame) -> DataFrame:
+    return top_category_per_document(categories).select("document_id", "category_id")
+
+
+def category_fills(pages: DataFrame) -> dict[str, Column]:
+    """Missing categories take the most frequent one over impressions."""
+    return {"category_id": fill_with("category_id", weighted_mode(pages, "category_id", "n"))}
 
 
 def impute_category_mode(spark: SparkSession, root: str) -> DataFrame:
     """Top category of the viewed page per labelled impression, gaps filled by the mode."""
-    filled = category_fill(_impressions(spark, root), read_table(spark, root, "documents_categories"))
+    tags = category_tags(read_table(spark, root, "documents_categories"))
+    filled = fill_from_pages(_impressions(spark, root), [tags], [category_fills])
     return filled.select("display_id", "ad_id", "category_id")
 
 
@@ -192,25 +216,20 @@ SELECT display_id, ad_id, COALESCE(category_id, (SELECT v FROM fill)) AS categor
 )
 
 
-def topic_fill(impressions: DataFrame, topics: DataFrame) -> DataFrame:
-    """Impressions with the page's two top topics, filled in two stages.
-
-    Stage 1 fills a document's missing second topic with the most frequent
-    second topic over documents.  Stage 2 fills what is still missing on the
-    impressions with the impression-level modes of each column, counted
-    after stage 1.
-    """
+def topic_tags(topics: DataFrame) -> DataFrame:
+    """Each page's two top topics; a missing second one takes the most frequent over pages."""
     two = top_two_columns(topics, "topic_id", "topic_id")
-    doc_fill = mode_value(two, "topic_id2")
-    two = two.withColumn("topic_id2", fill_with("topic_id2", doc_fill))
-    per_doc = impressions_per_document(impressions).join(two, "document_id")
-    fill1 = weighted_mode(per_doc, "topic_id1", "n")
-    fill2 = weighted_mode(per_doc, "topic_id2", "n")
-    return (
-        impressions.join(two, "document_id", "left")
-        .withColumn("topic_id1", fill_with("topic_id1", fill1))
-        .withColumn("topic_id2", fill_with("topic_id2", fill2))
-    )
+    return two.withColumn("topic_id2", fill_with("topic_id2", mode_value(two, "topic_id2")))
+
+
+def topic_fills(pages: DataFrame) -> dict[str, Column]:
+    """What is still missing takes each column's most frequent value over impressions."""
+    return {c: fill_with(c, weighted_mode(pages, c, "n")) for c in ("topic_id1", "topic_id2")}
+
+
+def topic_fill(impressions: DataFrame, topics: DataFrame) -> DataFrame:
+    """Impressions with the page's two top topics, filled first over pages, then over impressions."""
+    return fill_from_pages(impressions, [topic_tags(topics)], [topic_fills])
 
 
 def impute_topics_two_stage(spark: SparkSession, root: str) -> DataFrame:
@@ -234,37 +253,27 @@ FROM joined
 )
 
 
-def entity_fill(impressions: DataFrame, entities: DataFrame) -> DataFrame:
-    """Impressions with the page's two top entity codes; impressions without
-    entities draw both from each column's ten commonest impression values."""
-    two = top_two_entity_table(entities).select(
+def entity_tags(entities: DataFrame) -> DataFrame:
+    return top_two_entity_table(entities).select(
         "document_id", "entity_id1", F.col("entity_id2_filled").alias("entity_id2")
     )
-    per_doc = impressions_per_document(impressions).join(two, "document_id")
-    pool1 = top_pool(per_doc, "entity_id1", ENTITY_POOL_SIZE, "n")
-    pool2 = top_pool(per_doc, "entity_id2", ENTITY_POOL_SIZE, "n")
-    keys = ["display_id", "ad_id"]
-    missing = F.col("entity_id1").isNull()
-    return (
-        impressions.join(two, "document_id", "left")
-        .withColumn(
-            "entity_id2",
-            F.when(missing, draw_from_pool(pool2, ENTITY_DRAW_SEED, "entity_id2", keys))
-            .otherwise(F.col("entity_id2"))
-            .cast("bigint"),
-        )
-        .withColumn(
-            "entity_id1",
-            F.when(missing, draw_from_pool(pool1, ENTITY_DRAW_SEED, "entity_id1", keys))
-            .otherwise(F.col("entity_id1"))
-            .cast("bigint"),
-        )
-    )
+
+
+def entity_fills(pages: DataFrame) -> dict[str, Column]:
+    """Impressions without entities draw both from each column's ten commonest impression values."""
+
+    def drawn(column: str) -> Column:
+        pool = top_pool(pages, column, ENTITY_POOL_SIZE, "n")
+        draw = draw_from_pool(pool, ENTITY_DRAW_SEED, column, ["display_id", "ad_id"])
+        return F.when(F.col("entity_id1").isNull(), draw).otherwise(F.col(column)).cast("bigint")
+
+    return {c: drawn(c) for c in ("entity_id1", "entity_id2")}
 
 
 def impute_entities_top_ten(spark: SparkSession, root: str) -> DataFrame:
     """Two top entity codes of the viewed page per labelled impression, with seeded fills."""
-    filled = entity_fill(_impressions(spark, root), read_table(spark, root, "documents_entities"))
+    tags = entity_tags(read_table(spark, root, "documents_entities"))
+    filled = fill_from_pages(_impressions(spark, root), [tags], [entity_fills])
     return filled.select("display_id", "ad_id", "entity_id1", "entity_id2")
 
 
@@ -298,14 +307,6 @@ WHERE c.clicked IS NOT NULL GROUP BY t.category_id
 )
 
 
-WIDE_COLUMNS = [
-    "event_document_id", "ad_id", "display_id", "clicked", "uuid", "timestamp", "platform",
-    "geo_location", "promo_document_id", "campaign_id", "advertiser_id", "category_id",
-    "entity_id1", "entity_id2", "source_id", "publisher_id", "dayofweek", "timeofday",
-    "topic_id1", "topic_id2",
-]
-
-
 def wide_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One 20-column row per labelled impression with display, ad, page-tag,
     publisher and calendar features.
@@ -316,13 +317,11 @@ def wide_feature_table(spark: SparkSession, root: str) -> DataFrame:
     without fills; ``uuid`` becomes a 1-based code over the surviving rows.
     """
     impressions = _impressions(spark, root)
-    with_tags = entity_fill(
-        topic_fill(
-            category_fill(impressions, read_table(spark, root, "documents_categories")),
-            read_table(spark, root, "documents_topics"),
-        ),
-        read_table(spark, root, "documents_entities"),
-    )
+    tags = [
+        category_tags(read_table(spark, root, "documents_categories")),
+        topic_tags(read_table(spark, root, "documents_topics")),
+        entity_tags(read_table(spark, root, "documents_entities")),
+    ]
     meta = read_table(spark, root, "documents_meta").select(
         "document_id",
         "source_id",
@@ -330,7 +329,7 @@ def wide_feature_table(spark: SparkSession, root: str) -> DataFrame:
         weekday_name("publish_time").alias("dayofweek"),
         time_of_day("publish_time").alias("timeofday"),
     )
-    joined = with_tags.join(meta, "document_id", "left")
+    joined = fill_from_pages(impressions, tags, [category_fills, topic_fills, entity_fills], meta)
     coded = factor_codes_for(joined, "uuid", "__uuid_code")
     return coded.select(
         F.col("document_id").alias("event_document_id"),

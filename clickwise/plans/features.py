@@ -3,15 +3,17 @@
 A feature set is a name owning four splits of examples: ``train`` and
 ``cv`` (the two sides of the 80 % display-id split), ``full_train`` (all
 labelled impressions) and ``test`` (the unlabelled impressions).  The
-``basic`` set describes an impression by its user code and its ad id.
+``basic`` set describes an impression by its user code and its ad id; the
+``rich`` set gives user, ad, advertiser, page and platform a field each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.sparse import format_example
+from clickwise.operators.dense import dense_index
 from clickwise.operators.dictionary import apply_dictionary, shared_dictionary
 from clickwise.operators.relational import DISPLAY_CONTEXT, attach_display_context, stack_train_test
 from clickwise.operators.splits import (
@@ -21,7 +23,7 @@ from clickwise.operators.splits import (
     split_by_boundary,
     split_by_key_fraction,
 )
-from clickwise.session import fresh_dir, read_table
+from clickwise.session import fresh_dir, materialize, read_table
 from clickwise.sources.exports import write_csv, write_sorted_text
 from clickwise.sources.parquet import write_parquet
 
@@ -124,43 +126,90 @@ def user_codes(spark: SparkSession, root: str) -> DataFrame:
     ).select("display_id", "user_code")
 
 
-def basic_examples(spark: SparkSession, root: str) -> DataFrame:
-    """``split, display_id, ad_id, label, user_code, features, line`` for the four splits of the 'basic' set.
+def impressions_with_splits(spark: SparkSession, root: str, context: DataFrame) -> DataFrame:
+    """``splits, display_id, ad_id, label`` and the columns of ``context``, one row per impression.
 
-    Impressions are inner-joined to displays; labelled rows with a missing
-    label are dropped and test rows get label 0.  The line puts user code
-    and ad id in field 0 with value 1.
+    Impressions are inner-joined to ``context`` by display; labelled rows with a
+    missing label are dropped and test rows get label 0.  A labelled row belongs
+    to two splits: its side of the 80 % boundary, and all labelled rows.
     """
-    codes = user_codes(spark, root)
-    train = read_table(spark, root, "clicks_train").where(F.col("clicked").isNotNull())
-    threshold = key_fraction_threshold(max_value(read_table(spark, root, "clicks_train"), "display_id"), TRAIN_FRACTION)
-    labelled = attach_display_context(train, codes).select(
-        "display_id", "ad_id", F.col("clicked").alias("label"), "user_code"
+    clicks = read_table(spark, root, "clicks_train")
+    threshold = key_fraction_threshold(max_value(clicks, "display_id"), TRAIN_FRACTION)
+    side = F.when(F.col("display_id") < threshold, "train").otherwise("cv")
+    labelled = clicks.where(F.col("clicked").isNotNull()).select(
+        F.array(side, F.lit("full_train")).alias("splits"), "display_id", "ad_id", F.col("clicked").alias("label")
     )
-    test = attach_display_context(read_table(spark, root, "clicks_test"), codes).select(
-        "display_id", "ad_id", F.lit(0).alias("label"), "user_code"
+    test = read_table(spark, root, "clicks_test").select(
+        F.array(F.lit("test")).alias("splits"), "display_id", "ad_id", F.lit(0).alias("label")
     )
-    parts = [
-        labelled.where(F.col("display_id") < threshold).withColumn("split", F.lit("train")),
-        labelled.where(F.col("display_id") >= threshold).withColumn("split", F.lit("cv")),
-        labelled.withColumn("split", F.lit("full_train")),
-        test.withColumn("split", F.lit("test")),
-    ]
-    examples = parts[0]
-    for p in parts[1:]:
-        examples = examples.unionByName(p)
+    return attach_display_context(labelled.unionByName(test), context)
+
+
+def basic_examples(spark: SparkSession, root: str) -> DataFrame:
+    """``split, display_id, ad_id, label, features, line``: user code and ad id, both in field 0."""
+    rows = impressions_with_splits(spark, root, user_codes(spark, root))
     features = F.array(
         F.struct(F.lit(0).alias("field"), F.col("user_code").alias("feature"), F.lit(1.0).alias("value")),
         F.struct(F.lit(0).alias("field"), F.col("ad_id").alias("feature"), F.lit(1.0).alias("value")),
     )
-    return examples.select(
-        "split", "display_id", "ad_id", "label", "user_code",
-        features.alias("features"),
-        format_example(F.col("label"), features).alias("line"),
+    return _in_each_split(rows, features)
+
+
+#: The columns of the 'rich' set; a column's place is its field number.
+RICH_FIELDS = ("uuid", "ad_id", "advertiser_id", "document_id", "platform")
+
+
+def rich_examples(spark: SparkSession, root: str) -> DataFrame:
+    """``split, display_id, ad_id, label, features, line``: one field for each of ``RICH_FIELDS``.
+
+    All fields share one dictionary, numbered by field and then value over the
+    impressions of all splits, so that no two fields have a number in common.  A
+    missing value gives no feature.
+    """
+    displays = read_table(spark, root, "displays").select("display_id", "uuid", "document_id", "platform")
+    ads = read_table(spark, root, "promoted_content").select("ad_id", "advertiser_id")
+    rows = impressions_with_splits(spark, root, displays).join(ads, "ad_id", "left")
+    rows = materialize(rows, fresh_dir(spark, "rich-impressions"))
+
+    def entry(field: int, column: str) -> Column:
+        text = column == "uuid"
+        return F.struct(
+            F.lit(field).alias("field"),
+            (F.lit(None) if text else F.col(column)).cast("long").alias("number"),
+            (F.col(column) if text else F.lit(None)).cast("string").alias("text"),
+        )
+
+    entries = F.explode(F.array(*[entry(i, c) for i, c in enumerate(RICH_FIELDS)]))
+    values = rows.select(entries.alias("v")).select("v.*").where("number is not null or text is not null").distinct()
+    dictionary = materialize(
+        dense_index(values, ["field", "number", "text"], "code"), fresh_dir(spark, "rich-dictionary")
+    )
+    for i, c in enumerate(RICH_FIELDS):
+        codes = dictionary.where(F.col("field") == i)
+        rows = rows.join(codes.select(F.col("text" if c == "uuid" else "number").alias(c), F.col("code").alias(f"code{i}")), c, "left")
+    features = F.array(
+        *[
+            F.struct(F.lit(i).alias("field"), F.col(f"code{i}").alias("feature"), F.lit(1.0).alias("value"))
+            for i in range(len(RICH_FIELDS))
+        ]
+    )
+    return _in_each_split(rows, F.filter(features, lambda f: f["feature"].isNotNull()))
+
+
+def _in_each_split(rows: DataFrame, features: Column) -> DataFrame:
+    found = rows.select("splits", "display_id", "ad_id", "label", features.alias("features"))
+    return found.select(
+        F.explode("splits").alias("split"), "display_id", "ad_id", "label", "features",
+        format_example(F.col("label"), F.col("features")).alias("line"),
     )
 
 
-FEATURE_SETS = {"basic": basic_examples}
+FEATURE_SETS = {"basic": basic_examples, "rich": rich_examples}
+
+
+def saved_examples(spark: SparkSession, root: str, name: str = "basic") -> DataFrame:
+    """The examples of feature set ``name``, computed once and written for every later use."""
+    return materialize(FEATURE_SETS[name](spark, root), fresh_dir(spark, f"examples-{name}"))
 
 
 def build_feature_set(
@@ -168,7 +217,7 @@ def build_feature_set(
 ) -> DataFrame:
     """Write feature set ``name`` as one sorted text output per split under
     ``out_dir/<name>/<split>`` and return ``split, display_id, ad_id, line``."""
-    examples = FEATURE_SETS[name](spark, root)
+    examples = saved_examples(spark, root, name)
     for split in SPLITS:
         write_sorted_text(
             examples.where(F.col("split") == split), EXPORT_ORDER, "line", f"{out_dir}/{name}/{split}", mode
@@ -181,6 +230,11 @@ def build_sparse_feature_set(spark: SparkSession, root: str) -> DataFrame:
     return build_feature_set(spark, root, fresh_dir(spark, "features"))
 
 
+def ffm_feature_set_rich(spark: SparkSession, root: str) -> DataFrame:
+    """``build_feature_set('rich')`` into a fresh folder under the checkpoint directory."""
+    return build_feature_set(spark, root, fresh_dir(spark, "features"), "rich")
+
+
 BASIC_EXAMPLES_CTE = """
 codes AS (
   SELECT value, ROW_NUMBER() OVER (ORDER BY value) - 1 AS code
@@ -200,3 +254,28 @@ BUILD_SPARSE_FEATURE_SET_SQL = (
     "WITH" + BASIC_EXAMPLES_CTE
     + "SELECT split, display_id, ad_id, label || ' 0:' || user_code || ':1 0:' || ad_id || ':1' AS line FROM examples"
 )
+
+FFM_FEATURE_SET_RICH_SQL = """
+WITH thr AS (SELECT FLOOR(MAX(display_id) * 0.8) AS t FROM clicks_train),
+imp AS (
+  SELECT CASE WHEN display_id < (SELECT t FROM thr) THEN 'train' ELSE 'cv' END AS split, display_id, ad_id, clicked AS label
+  FROM clicks_train WHERE clicked IS NOT NULL
+  UNION ALL SELECT 'full_train', display_id, ad_id, clicked FROM clicks_train WHERE clicked IS NOT NULL
+  UNION ALL SELECT 'test', display_id, ad_id, 0 FROM clicks_test),
+r AS (
+  SELECT i.*, d.uuid, p.advertiser_id, d.document_id, d.platform
+  FROM imp i JOIN displays d USING (display_id) LEFT JOIN promoted_content p ON i.ad_id = p.ad_id),
+v AS (
+  SELECT 0 AS f, CAST(NULL AS BIGINT) AS n, uuid AS s FROM r WHERE uuid IS NOT NULL
+  UNION SELECT 1, ad_id, NULL FROM r WHERE ad_id IS NOT NULL
+  UNION SELECT 2, advertiser_id, NULL FROM r WHERE advertiser_id IS NOT NULL
+  UNION SELECT 3, document_id, NULL FROM r WHERE document_id IS NOT NULL
+  UNION SELECT 4, platform, NULL FROM r WHERE platform IS NOT NULL),
+k AS (SELECT *, ROW_NUMBER() OVER (ORDER BY f, n, s) - 1 AS c FROM v)
+SELECT r.split, r.display_id, r.ad_id,
+       r.label || COALESCE(' 0:' || k0.c || ':1', '') || COALESCE(' 1:' || k1.c || ':1', '') || COALESCE(' 2:' || k2.c || ':1', '')
+       || COALESCE(' 3:' || k3.c || ':1', '') || COALESCE(' 4:' || k4.c || ':1', '') AS line
+FROM r LEFT JOIN k k0 ON k0.f = 0 AND k0.s = r.uuid LEFT JOIN k k1 ON k1.f = 1 AND k1.n = r.ad_id
+LEFT JOIN k k2 ON k2.f = 2 AND k2.n = r.advertiser_id LEFT JOIN k k3 ON k3.f = 3 AND k3.n = r.document_id
+LEFT JOIN k k4 ON k4.f = 4 AND k4.n = r.platform
+"""

@@ -2,9 +2,8 @@
 
 Models are fit on the labelled log and applied to ``clicks_test``; rankings
 order each display's distinct ads by score.  Model tables hold one row per
-ad (or token) and are applied by join, which adaptive execution turns into
-a broadcast when the measured table is small and a skew-split sort-merge
-join when it is not.
+ad (or token); they are written before they are joined, so that adaptive
+execution can broadcast a small one and split the join's hot keys otherwise.
 """
 
 from __future__ import annotations
@@ -13,16 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.idlists import format_id_list, parse_id_list
-from clickwise.models.bayes import (
-    fit_categorical_nb,
-    fit_token_nb,
-    score_categorical_nb,
-    score_token_nb,
-)
-from clickwise.models.ctr import fit_smoothed_ctr, score_smoothed_ctr
+from clickwise.models.bayes import CategoricalNaiveBayes, fit_token_nb, score_token_nb
+from clickwise.models.ctr import SmoothedClickRate
 from clickwise.models.random import random_scores
 from clickwise.operators.ranking import rank_lists, rerank_id_text
-from clickwise.session import fresh_dir, read_table
+from clickwise.session import fresh_dir, materialize, read_table
 from clickwise.sources.exports import read_ranking_csv, write_ranking_csv
 
 DEFAULT_REG = 10.0
@@ -31,9 +25,8 @@ SUBMISSION_REG = 5.0
 
 def smoothed_ctr_scores(spark: SparkSession, root: str, reg: float = DEFAULT_REG) -> DataFrame:
     """Every test impression scored by its ad's smoothed click rate."""
-    model = fit_smoothed_ctr(read_table(spark, root, "clicks_train"), reg)
-    test = read_table(spark, root, "clicks_test")
-    return score_smoothed_ctr(model, test).select("display_id", "ad_id", "prediction")
+    model = SmoothedClickRate(reg).fit(read_table(spark, root, "clicks_train"))
+    return model.transform(read_table(spark, root, "clicks_test")).select("display_id", "ad_id", "prediction")
 
 
 SMOOTHED_CTR_SCORES_SQL = """
@@ -45,9 +38,8 @@ SELECT t.display_id, t.ad_id, COALESCE(m.s, 0.0) AS prediction FROM clicks_test
 
 def categorical_nb_scores(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFrame:
     """Every test impression's click probability under one-hot ad naive Bayes."""
-    model, totals = fit_categorical_nb(read_table(spark, root, "clicks_train"), alpha)
-    test = read_table(spark, root, "clicks_test")
-    return score_categorical_nb(model, totals, test).select("display_id", "ad_id", "prediction")
+    model = CategoricalNaiveBayes(alpha).fit(read_table(spark, root, "clicks_train"))
+    return model.transform(read_table(spark, root, "clicks_test")).select("display_id", "ad_id", "prediction")
 
 
 CATEGORICAL_NB_SCORES_SQL = """
@@ -91,6 +83,7 @@ def token_bag_nb(spark: SparkSession, root: str) -> DataFrame:
     train = impression_tokens(read_table(spark, root, "clicks_train"), displays, ads)
     test = impression_tokens(read_table(spark, root, "clicks_test"), displays, ads)
     table, priors = fit_token_nb(train)
+    table = materialize(table, fresh_dir(spark, "token-classes"))
     return score_token_nb(table, priors, test).select(
         "display_id", "ad_id", "prediction", "predicted"
     )
@@ -153,9 +146,9 @@ SELECT display_id, list(ad_id ORDER BY p DESC, ad_id) AS ad_ids FROM b GROUP BY
 
 def rerank_submission_lists(spark: SparkSession, root: str) -> DataFrame:
     """Reorder each sample submission's ad list by smoothed click rate; ties keep list order."""
-    model = fit_smoothed_ctr(read_table(spark, root, "clicks_train"), DEFAULT_REG)
+    model = SmoothedClickRate(DEFAULT_REG).fit(read_table(spark, root, "clicks_train"))
     lists = read_table(spark, root, "sample_submission")
-    return rerank_id_text(lists, model.select("ad_id", "score"))
+    return rerank_id_text(lists, model.table.select("ad_id", "score"))
 
 
 RERANK_SUBMISSION_LISTS_SQL = """
@@ -188,21 +181,20 @@ SELECT display_id, ad_ids, CAST(len(ad_ids) AS INTEGER) AS n_ads, array_to_strin
 """
 
 
-def rank_test_displays(train: DataFrame, test: DataFrame, reg: float = SUBMISSION_REG) -> DataFrame:
-    """Fit smoothed rates on ``train``; rank every test display's distinct ads.
+def fit_and_rank(train: DataFrame, test: DataFrame, model) -> DataFrame:
+    """Fit ``model`` on ``train`` and rank every test display's distinct ads by its predictions.
 
-    Returns ``display_id, ad_id`` with the ranked ids as space-separated text.
+    ``model`` is any object whose ``fit(rows)`` returns an object whose
+    ``transform(rows)`` adds a ``prediction`` column.  Returns ``display_id, ad_id``
+    with the ranked ids as space-separated text.
     """
-    scored = score_smoothed_ctr(fit_smoothed_ctr(train, reg), test)
-    ranked = rank_lists(scored, out="__ids")
+    ranked = rank_lists(model.fit(train).transform(test), out="__ids")
     return ranked.select("display_id", format_id_list(F.col("__ids")).alias("ad_id"))
 
 
-def fit_and_rank_to(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+def fit_and_rank_to(spark: SparkSession, root: str, out_path: str, model=SmoothedClickRate(SUBMISSION_REG)) -> DataFrame:
     """Rank all test displays, write the ranking CSV to ``out_path`` and read it back."""
-    ranking = rank_test_displays(
-        read_table(spark, root, "clicks_train"), read_table(spark, root, "clicks_test")
-    )
+    ranking = fit_and_rank(read_table(spark, root, "clicks_train"), read_table(spark, root, "clicks_test"), model)
     write_ranking_csv(ranking, out_path)
     return read_ranking_csv(spark, out_path)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.models.ctr import ad_counts
+from clickwise.operators.dense import prefix_sums
 from clickwise.operators.relational import (
     attach_display_context,
     click_rate,
@@ -19,7 +20,7 @@ from clickwise.operators.relational import (
 )
 from clickwise.operators.topk import top_category_per_document as top_category
 from clickwise.operators.topk import top_frequent_values
-from clickwise.session import read_table
+from clickwise.session import fresh_dir, materialize, read_table
 
 DAY_MS = 86_400_000
 
@@ -200,12 +201,12 @@ FROM s GROUP BY split, n_ads
 def test_ads_unseen_in_training(spark: SparkSession, root: str) -> DataFrame:
     """Test ads absent from the labelled log, with their test impressions and displays."""
     test = read_table(spark, root, "clicks_test")
-    train_ads = read_table(spark, root, "clicks_train").select("ad_id")
-    unseen = test.join(train_ads, "ad_id", "left_anti")
-    return unseen.groupBy("ad_id").agg(
+    train_ads = read_table(spark, root, "clicks_train").select("ad_id").distinct()
+    per_ad = test.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("test_impressions"),
         F.count_distinct("display_id").alias("test_displays"),
     )
+    return per_ad.join(train_ads, "ad_id", "left_anti")
 
 
 TEST_ADS_UNSEEN_IN_TRAINING_SQL = """
@@ -276,16 +277,21 @@ WHERE c.clicked IS NOT NULL GROUP BY 1
 """
 
 
+def summed_rate(counted: DataFrame, key: str, *more) -> DataFrame:
+    """Impressions, clicks and ctr per ``key``, from rows that are counts already."""
+    return counted.groupBy(key).agg(
+        *more, F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
+    ).withColumn("ctr", F.col("clicks") / F.col("impressions"))
+
+
 def ctr_by_advertiser(spark: SparkSession, root: str) -> DataFrame:
-    """Click-through rate and reach per advertiser of the labelled impressions."""
+    """Click-through rate and reach per advertiser of the labelled impressions.
+
+    Impressions are counted per ad first, so the join sees every ad once.
+    """
+    per_ad = click_rate(read_table(spark, root, "clicks_train"), ["ad_id"])
     ads = read_table(spark, root, "promoted_content").select("ad_id", "advertiser_id")
-    joined = read_table(spark, root, "clicks_train").join(ads, "ad_id")
-    labelled = joined.where(F.col("clicked").isNotNull())
-    return labelled.groupBy("advertiser_id").agg(
-        F.count_distinct("ad_id").alias("ads"),
-        F.count(F.lit(1)).alias("impressions"),
-        F.count_if(F.col("clicked") == 1).cast("bigint").alias("clicks"),
-    ).withColumn("ctr", F.col("clicks") / F.col("impressions"))
+    return summed_rate(per_ad.join(ads, "ad_id"), "advertiser_id", F.count_distinct("ad_id").alias("ads"))
 
 
 CTR_BY_ADVERTISER_SQL = """
@@ -306,7 +312,8 @@ def ctr_by_category(spark: SparkSession, root: str) -> DataFrame:
     cats = top_category(read_table(spark, root, "documents_categories")).select(
         "document_id", "category_id"
     )
-    return click_rate(joined.join(cats, "document_id", "left"), ["category_id"])
+    per_page = click_rate(joined, ["document_id"])
+    return summed_rate(per_page.join(cats, "document_id", "left"), "category_id")
 
 
 def document_view_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -415,3 +422,65 @@ def users_only_in_page_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 USERS_ONLY_IN_PAGE_VIEWS_SQL = "SELECT uuid FROM page_views EXCEPT SELECT uuid FROM displays"
+
+
+def ctr_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through rate per hour of the display's day, all days of the log window together."""
+    joined = attach_display_context(
+        read_table(spark, root, "clicks_train"), read_table(spark, root, "displays").select("display_id", "timestamp")
+    )
+    hour = F.floor(F.pmod("timestamp", F.lit(DAY_MS)) / (DAY_MS // 24)).cast("int")
+    return click_rate(joined.withColumn("hour", hour), ["hour"])
+
+
+CTR_BY_HOUR_OF_DAY_SQL = """
+SELECT CAST(FLOOR((d.timestamp % 86400000) / 3600000) AS INTEGER) AS hour, CAST(COUNT(*) AS BIGINT) AS impressions,
+       CAST(COUNT(*) FILTER (WHERE c.clicked = 1) AS BIGINT) AS clicks,
+       CAST(COUNT(*) FILTER (WHERE c.clicked = 1) AS DOUBLE) / COUNT(*) AS ctr
+FROM clicks_train c JOIN displays d USING (display_id) WHERE c.clicked IS NOT NULL GROUP BY 1
+"""
+
+
+def user_history_ctr(spark: SparkSession, root: str) -> DataFrame:
+    """What each display's user saw and clicked on strictly earlier displays.
+
+    Counts are summed per user and time, then running totals over all users in order
+    minus the total at each user's start give the history.  No task has to hold one
+    user's rows, however active that user is.
+    """
+    displays = read_table(spark, root, "displays").select("display_id", "uuid", "timestamp")
+    counts = click_rate(read_table(spark, root, "clicks_train"), ["display_id"]).drop("ctr")
+    known = displays.where("uuid is not null and timestamp is not null")
+    moments = known.join(counts, "display_id", "left").groupBy("uuid", "timestamp").agg(
+        F.coalesce(F.sum("impressions"), F.lit(0)).alias("seen"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicked")
+    )
+    running = prefix_sums(moments, ["uuid", "timestamp"], {"seen_before": "seen", "clicked_before": "clicked"})
+    running = materialize(running.drop("seen", "clicked"), fresh_dir(spark, "user-history"))
+    starts = running.groupBy("uuid").agg(F.min("seen_before").alias("seen0"), F.min("clicked_before").alias("clicked0"))
+    starts = materialize(starts, fresh_dir(spark, "user-starts"))
+    history = running.join(starts, "uuid").select(
+        "uuid",
+        "timestamp",
+        (F.col("seen_before") - F.col("seen0")).alias("impressions"),
+        (F.col("clicked_before") - F.col("clicked0")).alias("clicks"),
+    )
+    return displays.join(history, ["uuid", "timestamp"], "left").select(
+        "display_id",
+        "uuid",
+        F.coalesce("impressions", F.lit(0)).alias("impressions"),
+        F.coalesce("clicks", F.lit(0)).alias("clicks"),
+        F.try_divide("clicks", "impressions").alias("ctr"),
+    )
+
+
+USER_HISTORY_CTR_SQL = """
+WITH c AS (SELECT display_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE clicked = 1) AS k
+           FROM clicks_train WHERE clicked IS NOT NULL GROUP BY display_id),
+h AS (SELECT d.uuid, d.timestamp, SUM(c.n) AS n, SUM(c.k) AS k FROM displays d JOIN c USING (display_id) GROUP BY ALL),
+m AS (SELECT DISTINCT uuid, timestamp FROM displays),
+s AS (SELECT m.uuid, m.timestamp, SUM(h.n) AS n, SUM(h.k) AS k
+      FROM m JOIN h ON h.uuid = m.uuid AND h.timestamp < m.timestamp GROUP BY ALL)
+SELECT d.display_id, d.uuid, CAST(COALESCE(s.n, 0) AS BIGINT) AS impressions, CAST(COALESCE(s.k, 0) AS BIGINT) AS clicks,
+       CAST(s.k AS DOUBLE) / s.n AS ctr
+FROM displays d LEFT JOIN s USING (uuid, timestamp)
+"""

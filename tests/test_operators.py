@@ -202,31 +202,60 @@ def test_ffm_predict_hand_case(spark):
     assert math.isclose(ffm.predict(ex, w, ["id"]).first()["prediction"], 0.513747, abs_tol=1e-6)
 
 
-def test_ffm_gradient_matches_finite_differences(spark):
-    """The summed mini-batch gradient equals a numeric derivative of the loss."""
+def test_ffm_step_matches_finite_differences(spark):
+    """One update moves each weight along a numeric derivative of the loss, scaled by its accumulator."""
     ex = spark.createDataFrame(
-        [(0, 1, [(0, 1, 1.0), (1, 2, 2.0)]), (1, 0, [(0, 1, 1.0), (1, 3, 1.0)])],
-        "id long, label int, features array<struct<field:int,feature:bigint,value:double>>",
-    ).withColumnRenamed("id", "__eid")
-    pairs = ffm.feature_pairs(ex)
+        [(1, [(0, 1, 1.0), (1, 2, 2.0)]), (0, [(0, 1, 1.0), (1, 3, 1.0)])],
+        "label int, features array<struct<field:int,feature:bigint,value:double>>",
+    ).coalesce(1)
     params = ffm.FFMParams(k=2, lam=0.0)
-    weights = ffm.init_weights(pairs, params)
-    grads = {(r["feature"], r["field"]): r["gsum"] for r in ffm._gradients(pairs, weights, params, "__eid").collect()}
-    base = {(r["feature"], r["field"]): r["w"] for r in weights.collect()}
+    prep = ffm.prepare(ex)
+    before = {(r["feature"], r["field"]): r["w"] for r in ffm.init_weights(prep.pairs, params).collect()}
+    after = {(r["feature"], r["field"]): r for r in ffm.train(ex, params).collect()}
+    assert set(after) == set(before)
 
     def loss(wmap):
         table = spark.createDataFrame([(f, fl, v) for (f, fl), v in wmap.items()], "feature bigint, field int, w array<double>")
-        return ffm.mean_log_loss(ex, pairs, table) * 2
+        return ffm.mean_log_loss(prep.examples, prep.pairs, table) * 2
 
     eps = 1e-5
     key = (1, 1)
     for j in range(2):
-        up = {k: list(v) for k, v in base.items()}
-        down = {k: list(v) for k, v in base.items()}
+        up = {k: list(v) for k, v in before.items()}
+        down = {k: list(v) for k, v in before.items()}
         up[key][j] += eps
         down[key][j] -= eps
-        numeric = (loss(up) - loss(down)) / (2 * eps)
-        assert math.isclose(grads[key][j], numeric, rel_tol=1e-4, abs_tol=1e-7)
+        g = (loss(up) - loss(down)) / (2 * eps)
+        assert math.isclose(after[key]["g2"][j], 1 + g * g, rel_tol=1e-5)
+        assert math.isclose(after[key]["w"][j], before[key][j] - params.eta * g / math.sqrt(1 + g * g), rel_tol=1e-4)
+
+
+def test_ffm_learns_in_many_blocks(spark, monkeypatch):
+    """Blocks of eight examples together learn which of two ads gets clicked, with wide examples and with none."""
+    monkeypatch.setattr(ffm, "BLOCK_BITS", 3)
+    rows = [(i % 2, [(0, 100 + i % 7, 1.0), (1, i % 2, 1.0), (2, 50, 1.0)]) for i in range(400)] + [(1, []), (0, None)]
+    ex = spark.createDataFrame(rows, "label int, features array<struct<field:int,feature:bigint,value:double>>")
+    weights, history = ffm.train_early_stop(ex, ex, max_epochs=4)
+    losses = [h[2] for h in history]
+    assert losses[0] < ffm.LN2 and min(losses) < 0.5
+    assert all(math.isfinite(v) for r in weights.collect() for v in r["w"])
+
+
+def test_benchmark_and_ranking_take_any_model(spark):
+    from clickwise.plans.benchmarks import benchmark
+    from clickwise.plans.scoring import fit_and_rank
+
+    class SmallestAdFirst:
+        def fit(self, rows):
+            return self
+
+        def transform(self, rows):
+            return rows.withColumn("prediction", -rows["ad_id"].cast("double"))
+
+    rows = [(d, a, int(a == 1)) for d in range(20) for a in (1, 2, 3)]
+    clicks = spark.createDataFrame(rows, "display_id long, ad_id long, clicked int")
+    assert tuple(benchmark(clicks, SmallestAdFirst()).first()) == (2, 1.0)
+    assert {r["ad_id"] for r in fit_and_rank(clicks, clicks, SmallestAdFirst()).collect()} == {"1 2 3"}
 
 
 def test_roc_auc_ties_half(spark):

@@ -1,7 +1,12 @@
 """Physical plans stay on the JVM and read only the columns they need."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickwise.models.bayes import CategoricalNaiveBayes
+from clickwise.models.ctr import SmoothedClickRate
+from clickwise.operators.metrics import average_precision
+from clickwise.operators.ranking import rank_lists
 from clickwise.plans import benchmarks, documents, encoding, scoring, stats
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -38,3 +43,35 @@ def test_scans_are_pruned(spark, data_dir):
 def test_top_k_uses_group_limit(spark, data_dir):
     plan = _plan(documents.top_category(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+TINY_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@pytest.fixture
+def tiny_skew(spark):
+    before = {k: spark.conf.get(k, None) for k in TINY_SKEW}
+    for k, v in TINY_SKEW.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("model", [SmoothedClickRate(), CategoricalNaiveBayes()], ids=["rates", "bayes"])
+@pytest.mark.parametrize("after", [rank_lists, average_precision], ids=["ranking", "precision"])
+def test_hot_ads_are_split(spark, tiny_skew, model, after):
+    """Half of all impressions show one ad; its join runs in several tasks."""
+    ad = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 997)
+    clicks = spark.range(0, 60_000, 1, 8).select(
+        (F.col("id") / 6).cast("long").alias("display_id"), ad.alias("ad_id"), (F.col("id") % 6 == 1).cast("int").alias("clicked")
+    )
+    result = after(model.fit(clicks).transform(clicks))
+    assert len(result.collect()) == 10_000
+    assert "skew=true" in _plan(result)

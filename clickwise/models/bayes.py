@@ -166,3 +166,75 @@ class CategoricalNaiveBayes:
     def fit(self, train: DataFrame) -> AdClassModel:
         table, totals = fit_categorical_nb(train, self.alpha)
         return AdClassModel(materialize(table, fresh_dir(train.sparkSession, "ad-classes")), totals)
+
+
+@dataclass(frozen=True)
+class TokenClassModel:
+    """Fitted counts of a naive Bayes model over any number of classes.
+
+    ``tokens`` has, per known token, an array of ``label, gain``: the logarithm of the
+    token's smoothed count in each class that holds it.  ``classes`` has one row per
+    class: ``label``, its log ``prior`` and ``below``, the log of its smoothed total.
+    """
+
+    tokens: DataFrame
+    classes: DataFrame
+    key: str
+
+    def transform(self, rows: DataFrame, tokens: DataFrame) -> DataFrame:
+        """``rows`` (distinct ``key``) with the likeliest ``label`` and its ``probability``.
+
+        Scores that are equal at nine decimals tie, and the smaller label wins.  Each
+        row holds one array entry per class, so memory grows with the number of classes only.
+        """
+        bags = tokens.join(rows, self.key, "left_semi").join(self.tokens, "token")
+        gains = bags.select(self.key, F.explode("gains").alias("g")).groupBy(self.key, "g.label").agg(
+            F.sum("g.gain").alias("gain")
+        )
+        gains = gains.groupBy(self.key).agg(F.map_from_entries(F.collect_list(F.struct("label", "gain"))).alias("__gains"))
+        sizes = bags.groupBy(self.key).agg(F.count(F.lit(1)).alias("__size"))
+        classes = self.classes.agg(F.collect_list(F.struct("label", "prior", "below")).alias("c")).scalar()
+        scored = (
+            rows.join(sizes, self.key, "left").join(gains, self.key, "left").withColumn("__classes", classes)
+            .withColumn(
+                "__scores",
+                F.transform(
+                    "__classes",
+                    lambda c: F.struct(
+                        (
+                            c["prior"] - F.coalesce("__size", F.lit(0)) * c["below"]
+                            + F.coalesce(F.element_at("__gains", c["label"]), F.lit(0.0))
+                        ).alias("score"),
+                        c["label"].alias("label"),
+                    ),
+                ),
+            )
+        )
+        ranked = F.transform("__scores", lambda s: F.struct(-F.round(s["score"], 9), s["label"].alias("label"), s["score"].alias("score")))
+        best = scored.withColumn("__best", F.array_min(ranked))
+        weight = F.aggregate("__scores", F.lit(0.0), lambda total, s: total + F.exp(s["score"] - F.col("__best.score")))
+        return best.select(*rows.columns, F.col("__best.label").alias("label"), (1 / weight).alias("probability"))
+
+
+@dataclass(frozen=True)
+class MultiClassTokenBayes:
+    """Multinomial naive Bayes on distinct tokens for any number of classes."""
+
+    alpha: float = 1.0
+
+    def fit(self, labels: DataFrame, tokens: DataFrame, key: str) -> TokenClassModel:
+        """Count ``tokens`` (distinct ``key, token``) per class of ``labels`` (``key, label``)."""
+        spark = labels.sparkSession
+        labels = materialize(labels, fresh_dir(spark, "class-labels"))
+        counts = labels.join(tokens, key).groupBy("label", "token").agg(F.count(F.lit(1)).alias("n"))
+        counts = materialize(counts, fresh_dir(spark, "class-tokens"))
+        size = counts.agg(F.count_distinct("token")).first()[0]
+        total = labels.count()
+        smoothing = math.log(self.alpha)
+        gains = F.collect_list(F.struct("label", (F.log(F.col("n") + self.alpha) - smoothing).alias("gain")))
+        per_token = materialize(counts.groupBy("token").agg(gains.alias("gains")), fresh_dir(spark, "token-gains"))
+        classes = labels.groupBy("label").agg(F.log(F.count(F.lit(1)) / F.lit(total)).alias("prior")).join(
+            counts.groupBy("label").agg(F.sum("n").alias("held")), "label", "left"
+        )
+        below = F.log(F.coalesce("held", F.lit(0)) + F.lit(self.alpha * size)) - smoothing
+        return TokenClassModel(per_token, classes.select("label", "prior", below.alias("below")), key)

@@ -68,3 +68,24 @@ class SmoothedClickRate:
 
     def fit(self, train: DataFrame) -> ClickRateModel:
         return ClickRateModel(materialize(fit_smoothed_ctr(train, self.reg), fresh_dir(train.sparkSession, "click-rates")))
+
+
+@dataclass(frozen=True)
+class GroupClickRate:
+    """Scores an ad by the smoothed click rate of all ads that share its ``group``.
+
+    ``ads`` maps each ``ad_id`` to its ``group`` column, such as a campaign.  Impressions
+    are counted per ad before they meet that table.  Ads that it lacks score 0.
+    """
+
+    ads: DataFrame
+    group: str
+    reg: float = 10.0
+
+    def fit(self, train: DataFrame) -> ClickRateModel:
+        ads = self.ads.select("ad_id", self.group)
+        rates = ad_counts(train).join(ads, "ad_id").groupBy(self.group).agg(
+            (F.sum("clicks") / (F.sum("impressions") + F.lit(self.reg))).alias("score")
+        )
+        table = ads.join(rates, self.group).select("ad_id", "score")
+        return ClickRateModel(materialize(table, fresh_dir(train.sparkSession, "group-rates")))

@@ -9,15 +9,19 @@ to find distinct displays, one on ``ad_id`` to fit per-ad counts, one on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.models.bayes import CategoricalNaiveBayes
-from clickwise.models.ctr import SmoothedClickRate
+from clickwise.models.ctr import GroupClickRate, SmoothedClickRate
 from clickwise.models.random import RandomScorer
 from clickwise.operators.metrics import average_precision, mean_average_precision, roc_auc
 from clickwise.operators.splits import label_group_holdout
-from clickwise.session import read_table
+from clickwise.plans.scoring import fit_and_rank
+from clickwise.session import fresh_dir, materialize, read_table
+from clickwise.sources.exports import write_ranking_csv
 
 HOLDOUT_SEED = 0
 BENCHMARK_REG = 5.0
@@ -75,6 +79,41 @@ def holdout_map_at_12(spark: SparkSession, root: str) -> DataFrame:
     return average_precision(holdout_scores(clicks, SmoothedClickRate(BENCHMARK_REG)), MAP_K)
 
 
+def compare_models(clicks: DataFrame, models: dict) -> DataFrame:
+    """One row ``model, map12, roc_auc`` for each named model, on the same held-out displays."""
+    spark = clicks.sparkSession
+    rows = []
+    for name, model in models.items():
+        scored = materialize(holdout_scores(clicks, model), fresh_dir(spark, "holdout-scores"))
+        area = roc_auc(scored).select("roc_auc").scalar()
+        rows.append(mean_average_precision(scored, MAP_K).select(F.lit(name).alias("model"), "map12", area.alias("roc_auc")))
+    return materialize(reduce(DataFrame.union, rows), fresh_dir(spark, "model-comparison"))
+
+
+def rank_with_best_to(clicks: DataFrame, test: DataFrame, models: dict, out_path: str) -> DataFrame:
+    """Compare ``models``, refit the best on all of ``clicks`` and write its ranking of ``test``.
+
+    The best has the highest MAP@12; of equal ones, the first given.  Returns the comparison.
+    """
+    compared = compare_models(clicks, models)
+    quality = {r["model"]: r["map12"] or 0.0 for r in compared.collect()}
+    best = max(models, key=quality.get)
+    write_ranking_csv(fit_and_rank(clicks, test, models[best]), out_path)
+    return compared
+
+
+def benchmark_click_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Compare click rates per ad, campaign and advertiser, and rank the test ads with the best."""
+    ads = read_table(spark, root, "promoted_content")
+    models = {
+        "ad": SmoothedClickRate(BENCHMARK_REG),
+        "campaign": GroupClickRate(ads, "campaign_id", BENCHMARK_REG),
+        "advertiser": GroupClickRate(ads, "advertiser_id", BENCHMARK_REG),
+    }
+    clicks, test = read_table(spark, root, "clicks_train"), read_table(spark, root, "clicks_test")
+    return rank_with_best_to(clicks, test, models, fresh_dir(spark, "best-ranking"))
+
+
 # Reference SQL (DuckDB) for the holdout benchmarks.  The shared prefix
 # defines the held-out displays, the fitting rows and per-display relevance.
 HOLDOUT_CTES = """
@@ -179,3 +218,28 @@ SELECT CASE WHEN p > 0 AND n > 0 THEN CAST(wins AS DOUBLE) / (CAST(p AS DOUBLE)
        CAST(p AS BIGINT) AS positives, CAST(n AS BIGINT) AS negatives
 FROM tot"""
 )
+
+
+_COMPARED_MODEL_SQL = """
+SELECT '{name}' AS model, (SELECT AVG(ap) FROM ({ap})) AS map12, (SELECT roc_auc FROM ({auc})) AS roc_auc
+"""
+
+_GROUP_MODEL_CTE = """
+model AS (
+  SELECT a.ad_id, g.score FROM promoted_content a JOIN (
+    SELECT p.{group}, COUNT(*) FILTER (WHERE f.clicked = 1) / (COUNT(*) + 5.0) AS score
+    FROM fit_rows f JOIN promoted_content p USING (ad_id) GROUP BY p.{group}) g USING ({group})),
+scored_items AS ("""
+
+
+def _compared_model_sql(name: str) -> str:
+    """Reference SQL of one model's row: the per-ad queries with the group's rates in place of the ad's."""
+    ap, auc = MAP_AT_12_SQL, ROC_AUC_SQL
+    if name != "ad":
+        own = CTR_SCORED_CTES[: CTR_SCORED_CTES.index("scored_items AS (") + len("scored_items AS (")]
+        grouped = _GROUP_MODEL_CTE.format(group=f"{name}_id")
+        ap, auc = ap.replace(own, grouped), auc.replace(own, grouped)
+    return _COMPARED_MODEL_SQL.format(name=name, ap=ap, auc=auc)
+
+
+BENCHMARK_CLICK_RATES_SQL = " UNION ALL ".join(map(_compared_model_sql, ("ad", "campaign", "advertiser")))

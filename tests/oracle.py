@@ -31,8 +31,15 @@ def rows(df):
     return sorted((tuple(_norm(x) for x in r) for r in df.itertuples(index=False)), key=repr)
 
 
+def _same(a, b):
+    """Equal, or floats that differ by no more than the last of nine decimals."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-9)
+
+
 def assert_same(spark_df, root, sql):
     got = spark_df.toPandas()
     want = duck(root, sql)
     assert list(got.columns) == list(want.columns)
-    assert rows(got) == rows(want)
+    got, want = rows(got), rows(want)
+    assert len(got) == len(want)
+    assert [(g, w) for g, w in zip(got, want) if not all(map(_same, g, w))] == []

@@ -14,20 +14,23 @@ MARGIN = 1e-6
 
 
 def fit_hashed_logistic(
-    rows: DataFrame, columns: list[str], label: str = "clicked", buckets: int = 1 << 18, penalty: float = 1e-4, steps: int = 40
+    rows: DataFrame, columns: list[str], label: str = "clicked", buckets: int = 1 << 18, penalty: float = 3.0, steps: int = 40
 ) -> PipelineModel:
     """Fit on the rows labelled 0 or 1; null values of ``columns`` have no feature.
 
     The model has one weight per bucket, so its size doesn't depend on the data.
+    ``penalty`` weighs the squared weights against the summed loss of all rows, so
+    more rows allow larger weights.
     """
+    rows = rows.where(F.col(label).isin(0, 1))
     stages = [
         FeatureHasher(inputCols=columns, categoricalCols=columns, outputCol="__features", numFeatures=buckets),
         LogisticRegression(
             featuresCol="__features", labelCol=label, probabilityCol="__probability", rawPredictionCol="__raw",
-            predictionCol="__class", regParam=penalty, maxIter=steps, standardization=False,
+            predictionCol="__class", regParam=penalty / max(rows.count(), 1), maxIter=steps, standardization=False,
         ),
     ]
-    return Pipeline(stages=stages).fit(rows.where(F.col(label).isin(0, 1)))
+    return Pipeline(stages=stages).fit(rows)
 
 
 def score_hashed_logistic(model: PipelineModel, rows: DataFrame, out: str = "prediction") -> DataFrame:

@@ -8,11 +8,15 @@ context.  Where a context occurs again unchanged, all but its first document
 repeat it.  Contexts that share only their anchor are sorted in shards: a suffix
 array built by induced sorting puts equal strings next to each other, and the
 permuted common prefixes tell where they are equal for ``length`` bytes.
+
+The edges of a passage found all over the corpus give its anchors a context for
+each document.  Such crowded anchors are counted first, and each of their strings
+becomes a context with an anchor of its own, so that no shard grows with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ from clickwise.session import fresh_dir, materialize
 ANCHOR = 16
 #: Bytes of text looked at together, and contexts sorted together.
 CHUNK, SHARD_CONTEXTS = 1 << 22, 1 << 14
+#: Contexts from which an anchor is crowded.
+CROWDED = 1 << 12
 _PLACE = np.uint64((1 << 24) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
@@ -41,8 +47,11 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(33)
 
 
-def find_contexts(text: np.ndarray, doc_ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, context hash, first byte and number of strings of each context in some joined texts."""
+def find_contexts(text: np.ndarray, doc_ends: np.ndarray, length: int, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor hash, context hash, first byte and number of strings of each context in some joined texts.
+
+    Every string of a ``crowded`` anchor is a context by itself, with its own anchor hash.
+    """
     n = len(text)
     if n < length:
         return (np.array([], np.uint64),) * 2 + (np.array([], np.int64),) * 2
@@ -65,30 +74,33 @@ def find_contexts(text: np.ndarray, doc_ends: np.ndarray, length: int) -> tuple[
     anchor = (least[starts] & _PLACE).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))))[: len(starts)]
     counts = np.diff(np.append(first, len(starts)))
-    begin = starts[first]
-    return grams[anchor[first]], hashed(begin, begin + counts - 1 + length), begin, counts
+    begin, keys = starts[first], grams[anchor[first]]
+    alone = np.isin(keys, crowded)
+    parts = np.where(alone, counts, 1)
+    begin = np.repeat(begin - np.cumsum(parts) + parts, parts) + np.arange(parts.sum())
+    keys, counts, alone = np.repeat(keys, parts), np.repeat(counts // parts, parts), np.repeat(alone, parts)
+    context = hashed(begin, begin + counts - 1 + length)
+    return np.where(alone, _scramble(keys ^ context), keys), context, begin, counts
 
 
-def contexts(docs: DataFrame, length: int) -> DataFrame:
-    """All contexts of ``docs`` (``doc_id``, ``body`` as bytes): ``anchor``, ``context``, ``doc_id``, ``start``, ``n``, ``repeated``.
+def _settled(length: int, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[list[np.ndarray]]]:
+    """Reads batches of documents into columns ``anchor``, ``context``, ``doc_id``, ``start``, ``n``, ``repeated``.
 
-    Where a context occurs several times among the documents at hand, the later ones
-    are settled here; they get an anchor of their own, so that a context found all
-    over the corpus doesn't gather in one task.
+    Where a context occurs several times in a batch, the later documents are settled
+    here; they get an anchor of their own, so that a context found all over the corpus
+    doesn't gather in one task.
     """
-    schema = "anchor long, context long, doc_id long, start int, n int, repeated boolean"
 
-    def settle(rows: list[np.ndarray]) -> pa.RecordBatch:
+    def settle(rows: list[np.ndarray]) -> list[np.ndarray]:
         anchor, context, doc, start, n = rows
         order = np.lexsort((doc, context, anchor))
         anchor, context, doc, start, n = (c[order] for c in (anchor, context, doc, start, n))
         new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])))[: len(doc)]
         repeated = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1] if len(doc) else new
         anchor = np.where(repeated, _scramble(anchor ^ doc.astype(np.uint64) * np.uint64(_BASE)), anchor)
-        columns = [anchor.view(np.int64), context.view(np.int64), doc, start.astype(np.int32), n.astype(np.int32), repeated]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "context", "doc_id", "start", "n", "repeated"])
+        return [anchor.view(np.int64), context.view(np.int64), doc, start.astype(np.int32), n.astype(np.int32), repeated]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
             ids, found, at = batch.column(0).to_numpy(), [], 0
             sizes = np.array([b.as_buffer().size for b in batch.column(1)], np.int64)
@@ -101,13 +113,43 @@ def contexts(docs: DataFrame, length: int) -> DataFrame:
                 step = CHUNK if stop - at == 1 else max(1, len(whole))
                 for part in range(0, max(1, len(whole)), step):
                     own = whole[part : part + step + length - 1]
-                    a, c, begin, n = find_contexts(own, ends if len(ends) > 1 else np.array([len(own)]), length)
+                    a, c, begin, n = find_contexts(own, ends if len(ends) > 1 else np.array([len(own)]), length, crowded)
                     doc = np.searchsorted(ends, begin + part, side="right")
                     found.append([a, c, ids[at + doc], begin + part - (ends - sizes[at:stop])[doc], n])
                 at = stop
             if found:
                 yield settle([np.concatenate(c) for c in zip(*found, strict=True)])
 
+    return run
+
+
+def crowded_anchors(docs: DataFrame, length: int) -> np.ndarray:
+    """Anchors with more than ``CROWDED`` contexts, in order.
+
+    Those that an anchor has alone in their batch are not counted, which keeps
+    nearly all anchors out of the shuffle and misses one for each batch at most.
+    """
+    settled = _settled(length, np.array([], np.uint64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for anchor, *_, repeated in settled(batches):
+            found, n = np.unique(anchor[~repeated], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[n > 1]), pa.array(n[n > 1])], ["anchor", "n"])
+
+    counts = docs.select("doc_id", "body").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > CROWDED).select("anchor").toArrow()
+    return np.sort(found["anchor"].to_numpy().view(np.uint64))
+
+
+def contexts(docs: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """All contexts of ``docs`` (``doc_id``, ``body`` as bytes): ``anchor``, ``context``, ``doc_id``, ``start``, ``n``, ``repeated``."""
+    settled = _settled(length, crowded)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in settled(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "context", "doc_id", "start", "n", "repeated"])
+
+    schema = "anchor long, context long, doc_id long, start int, n int, repeated boolean"
     return docs.select("doc_id", "body").mapInArrow(run, schema)
 
 
@@ -240,7 +282,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     spark = docs.sparkSession
     by_anchor, by_context = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
     shared = (
-        contexts(docs, length)
+        contexts(docs, length, crowded_anchors(docs, length))
         .withColumn("first", F.min("doc_id").over(by_context))
         .withColumn("others", F.min("context").over(by_anchor) != F.max("context").over(by_anchor))
         .withColumn("repeated", F.col("repeated") | (F.col("doc_id") > F.col("first")))

@@ -49,6 +49,18 @@ def test_removal_matches_a_dictionary_of_all_strings(spark, monkeypatch, chunk):
     check(spark, rows + [t for t in TEXTS if t[0] != 12])
 
 
+def test_a_passage_in_every_document_fills_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 30)
+    rng = random.Random(8)
+    # Made-up documents: one licence line between words that differ.
+    rows = [(i, " ".join(rng.choices(PROSE.split(), k=30)) + " " + PROSE + " ".join(rng.choices(PROSE.split(), k=30))) for i in range(400)]
+    check(spark, rows)
+    docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", F.col("text").cast("binary").alias("body"))
+    found = repeats.contexts(docs, 50, repeats.crowded_anchors(docs, 50)).where("not repeated")
+    different = found.groupBy("anchor").agg(F.count_distinct("context").alias("n"))
+    assert different.agg(F.max("n")).first()[0] <= 30 + docs.rdd.getNumPartitions()
+
+
 def test_suffix_array_sorts_every_suffix():
     rng = np.random.default_rng(3)
     for alphabet in (1, 2, 4, 200):

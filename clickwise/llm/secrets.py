@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.spans import find_spans, mask_spans, no_spans, outside
+from clickwise.llm.spans import blank_spans, find_spans, mask_spans, no_spans, outside
 from clickwise.llm.text import let, spare_names
 
 KINDS = ("assign", "access", "hex", "random")
@@ -25,6 +25,8 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: Tokens worth a look by the models: long, and holding both a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Parts of a token that may be ordinary words: a name before an equals sign, or five characters and more.
+WORD = r"[A-Za-z0-9+]++=(?=[A-Za-z0-9+/_-])|[A-Za-z0-9+]{5,}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: Common parts of ordinary identifiers, slugs and file names.
@@ -124,8 +126,28 @@ def format_spans(text: Column) -> Column:
 
 
 def random_spans(text: Column, known: Column, models: CharacterModels, min_ratio: float = 0.5) -> Column:
-    """Further tokens that the models take for random, outside the ``known`` spans."""
-    tokens = find_spans(text, CANDIDATE, 3, lambda m: models.score(m) > min_ratio)
+    """Further tokens that the models take for random, outside the ``known`` spans.
+
+    A key joined to a name or path scores low as a whole; there the ordinary words are
+    cut out, and what is left is scored again.
+    """
+
+    def is_random(token: Column) -> Column:
+        return models.score(token) > min_ratio
+
+    def rest(token: Column) -> Column:
+        words = find_spans(token["match"], WORD, 3, lambda m: models.score(m) <= 0)
+        left = let(words, lambda w: blank_spans(token["match"], w))
+        return F.transform(
+            let(left, lambda t: find_spans(t, CANDIDATE, 3, is_random)),
+            lambda s: F.struct(
+                (token["start"] + s["start"]).alias("start"), s["kind"], (token["start"] + s["end"]).alias("end"), s["match"]
+            ),
+        )
+
+    tokens = F.flatten(
+        F.transform(find_spans(text, CANDIDATE, 3), lambda t: F.when(is_random(t["match"]), F.array(t)).otherwise(rest(t)))
+    )
     return let(tokens, lambda t: F.when(F.size(t) > 0, outside(t, known)).otherwise(no_spans()))
 
 

@@ -70,6 +70,26 @@ def span_list(spans: Column, kinds: Sequence[str]) -> Column:
     )
 
 
+def blank_spans(text: Column, spans: Column) -> Column:
+    """``text`` with spaces for every character in ``spans``, so that all others keep their places."""
+
+    def step(state: Column, span: Column) -> Column:
+        start = F.greatest(state["at"], span["start"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.concat(state["done"], gap, F.repeat(F.lit(" "), span["end"] - start)).alias("done"),
+        )
+
+    blanked = F.aggregate(
+        F.sort_array(spans),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
+        step,
+        lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))),
+    )
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
 def mask_spans(text: Column, spans: Column, marker: str) -> Column:
     """``text`` with every run covered by ``spans`` replaced by one ``marker``."""
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.spans import blank_spans, find_spans, mask_spans, no_spans, outside
+from clickwise.llm.spans import blank_spans, find_spans, mask_spans
 from clickwise.llm.text import let, spare_names
 
 KINDS = ("assign", "access", "hex", "random")
@@ -145,10 +145,9 @@ def random_spans(text: Column, known: Column, models: CharacterModels, min_ratio
             ),
         )
 
-    tokens = F.flatten(
-        F.transform(find_spans(text, CANDIDATE, 3), lambda t: F.when(is_random(t["match"]), F.array(t)).otherwise(rest(t)))
-    )
-    return let(tokens, lambda t: F.when(F.size(t) > 0, outside(t, known)).otherwise(no_spans()))
+    # Known spans are cut out first, so that the rest of a token around one is scored too.
+    tokens = let(blank_spans(text, known), lambda t: find_spans(t, CANDIDATE, 3))
+    return F.flatten(F.transform(tokens, lambda t: F.when(is_random(t["match"]), F.array(t)).otherwise(rest(t))))
 
 
 def scan_secrets(

@@ -240,11 +240,15 @@ def near_duplicates(
 
 
 def keep_first_of_each_group(docs: DataFrame, key: str, **options) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is the smallest of its group, columns unchanged.
+    """One row of each group of near duplicates in ``docs``, columns unchanged.
 
-    Rows without a ``key`` stay; of rows that repeat a kept ``key``, all stay.
+    It is the one with the smallest ``key``; a null ``key`` comes after all others.
     """
-    (name,) = spare_names(docs, "component")
-    groups = near_duplicates(docs, key, **options)
-    others = groups.where(F.col("component") != F.col(key)).select(F.col(key).alias(name))
-    return docs.join(others, docs[key] == others[name], "left_anti").select(*docs.columns)
+    row, component = spare_names(docs, "row", "component")
+    # Written once, so that every row keeps its number.
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, "numbered"))
+    groups = near_duplicates(numbered, row, **options).select(row, F.col("component").alias(component))
+    order = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col(row).alias("row"))
+    first = numbered.select(row, key).join(groups, row).groupBy(component).agg(F.min(order).alias("first"))
+    others = groups.join(first.select(F.col("first.row").alias(row)), row, "left_anti").select(row)
+    return numbered.join(others, row, "left_anti").select(*docs.columns)

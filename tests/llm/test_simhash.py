@@ -57,6 +57,13 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(plain_groups(fps).values()))
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    rows = [(5, PROSE), (5, PROSE), (None, PROSE), (None, "one two three four"), (None, "one two three four"), (5, "some other words here"), (3, "six seven eight"), (None, "six seven eight")]
+    kept = simhash.keep_first_of_each_group(spark.createDataFrame(rows, SCHEMA), "doc_id")
+    texts = {(5, PROSE), (None, "one two three four"), (5, "some other words here"), (3, "six seven eight")}
+    assert kept.count() == len(texts) and {tuple(r) for r in kept.collect()} == texts
+
+
 @pytest.mark.parametrize("block", [1 << 16, 300])
 def test_shards_miss_no_link(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)

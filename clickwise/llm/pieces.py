@@ -14,10 +14,11 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,13 @@ from clickwise.llm.text import spare_names
 SPACE = "▁"
 #: Words start with their white space or line end; no piece crosses these.
 WORD = re.compile(f"\n[^{SPACE}\n]*|{SPACE}+[^{SPACE}\n]*")
-#: Characters of words whose suffixes are sorted together, and documents put together at once.
-CHUNK, DOCS = 1 << 20, 500
+#: Bytes of text looked at together, characters of words whose suffixes are sorted
+#: together, and documents put together at once.
+TEXT_BYTES, CHUNK, DOCS = 1 << 22, 1 << 18, 500
+#: Words of more characters than this are cut where no piece can lie across.
+LONG = 1 << 12
+#: An encoder that knows more words or more of their pieces than this starts afresh.
+KNOWN_WORDS, KNOWN_PIECES = 1 << 18, 1 << 21
 UNKNOWN = -1
 NEVER = 1 << 40
 
@@ -48,6 +54,7 @@ class Vocabulary:
     matched: np.ndarray = field(init=False)  # ids of the pieces that text is matched with,
     sizes: np.ndarray = field(init=False)  # their lengths,
     spelled: np.ndarray = field(init=False)  # and their characters as places in ``characters`` plus 2
+    neighbours: np.ndarray = field(init=False)  # sorted pairs of characters that stand side by side in a piece
 
     def __post_init__(self) -> None:
         ids = {p: i for i, p in enumerate(self.pieces) if self.normal[i]}
@@ -82,6 +89,7 @@ class Vocabulary:
         text = np.frombuffer("".join(p.ljust(width, p[0]) for p in own).encode("utf-32-le"), "<u4")
         self.characters, codes = np.unique(text, return_inverse=True)
         self.spelled = codes.reshape(-1, width).astype(np.uint64) + np.uint64(2)
+        self.neighbours = np.array(sorted({ord(a) << 32 | ord(b) for p in own for a, b in zip(p, p[1:])}), np.int64)
 
     @staticmethod
     def load(path: str) -> Vocabulary:
@@ -270,23 +278,72 @@ def split_words(text: str | None) -> list[str]:
     return text.replace("\n", " \n").split(" ")
 
 
-def encode_texts(texts: Sequence[str | None], vocabulary: Vocabulary, memory: PairMemory) -> Iterator[pa.ListArray]:
-    """Piece ids of each text, some texts at a time; null and empty texts have none."""
-    index: defaultdict[str, int] = defaultdict(count().__next__)
-    rows = [np.array([*map(index.__getitem__, split_words(text))], np.int32) for text in texts]
-    words, parts, at, size = [w if w[:1] == "\n" else SPACE + w for w in index], [], 0, 0
-    for i, word in enumerate(words):
-        size += len(word)
-        if size >= CHUNK or i == len(words) - 1:
-            parts.append(encode_words(words[at : i + 1], vocabulary, memory))
-            at, size = i + 1, 0
-    ids = np.concatenate([p[0] for p in parts]) if parts else np.array([], np.int32)
-    counts = np.concatenate([p[1] for p in parts]) if parts else np.array([], np.int64)
-    starts = np.cumsum(counts) - counts
-    for i in range(0, len(rows), DOCS):
-        own = np.concatenate(rows[i : i + DOCS])
-        ends = np.concatenate(([0], np.cumsum(counts[own])))[np.cumsum([0, *map(len, rows[i : i + DOCS])])]
-        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[gather(starts[own], counts[own])]))
+def cut_long_word(word: str, neighbours: np.ndarray) -> list[str]:
+    """The word in parts of about ``LONG`` characters, all but the first marked by a space in front.
+
+    Merging never joins two characters that stand side by side in no piece, so the
+    parts are encoded on their own.  A longer run without such a place stays whole.
+    """
+    codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    pairs = codes[:-1] << 32 | codes[1:]
+    at = np.minimum(np.searchsorted(neighbours, pairs), len(neighbours) - 1)
+    free = np.flatnonzero(neighbours[at] != pairs) + 1
+    # The last free place in each stretch of LONG characters.
+    cuts = free[np.flatnonzero(np.diff(free // LONG, append=-1))].tolist()
+    parts = [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+    return parts[:1] + [" " + part for part in parts[1:]]
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Successive slices of at most ``TEXT_BYTES`` of text each, or of one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at, done = 0, 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(ends, done + TEXT_BYTES, side="right")))
+        yield texts.slice(at, end - at)
+        at, done = end, int(ends[end - 1])
+
+
+class Encoder:
+    """Encodes texts by their distinct words, whose pieces it keeps for the texts that follow."""
+
+    def __init__(self, vocabulary: Vocabulary, pair_bits: int = 21) -> None:
+        self.vocabulary, self.pairs = vocabulary, PairMemory(vocabulary, pair_bits)
+        self.forget()
+
+    def forget(self) -> None:
+        self.index: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.counts = np.array([], np.int32), np.array([], np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, ``CHUNK`` characters at a time."""
+        words = [w if w[:1] == "\n" else w[1:] if w[:1] == " " else SPACE + w for w in words]
+        ids, counts, at, size = [self.ids], [self.counts], 0, 0
+        for i, word in enumerate(words):
+            size += len(word)
+            if size >= CHUNK or i == len(words) - 1:
+                found = encode_words(words[at : i + 1], self.vocabulary, self.pairs)
+                ids.append(found[0])
+                counts.append(found[1])
+                at, size = i + 1, 0
+        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
+
+    def encode(self, texts: Sequence[str | None]) -> Iterator[pa.ListArray]:
+        """Piece ids of each text, some texts at a time; null and empty texts have none."""
+        if len(self.index) > KNOWN_WORDS or len(self.ids) > KNOWN_PIECES:
+            self.forget()
+        known, rows = len(self.index), []
+        for text in texts:
+            own = split_words(text)
+            if text and len(text) > LONG and max(map(len, own)) > LONG:
+                own = [part for w in own for part in (cut_long_word(w, self.vocabulary.neighbours) if len(w) > LONG else [w])]
+            rows.append(np.array([*map(self.index.__getitem__, own)], np.int32))
+        self.learn(list(islice(self.index, known, None)))
+        starts = np.cumsum(self.counts) - self.counts
+        for i in range(0, len(rows), DOCS):
+            own = np.concatenate(rows[i : i + DOCS])
+            ends = np.concatenate(([0], np.cumsum(self.counts[own])))[np.cumsum([0, *map(len, rows[i : i + DOCS])])]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.ids[gather(starts[own], self.counts[own])]))
 
 
 class Decoder:
@@ -317,16 +374,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> tuple
     others = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, decoder = PairMemory(vocabulary), Decoder(vocabulary)
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
         for batch in batches:
-            texts, at = batch.column(0).to_pylist(), 0
-            for ids in encode_texts(texts, vocabulary, memory):
-                own = texts[at : at + len(ids)]
-                values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-                same = [decoder.text(values[a:b]) == (t or "") for a, b, t in zip(ends[:-1], ends[1:], own, strict=True)]
-                rest = [c.slice(at, len(ids)) for c in batch.columns[1:]]
-                yield pa.RecordBatch.from_arrays([*rest, ids, pa.array(same)], [*others, ids_name, equal_name])
-                at += len(ids)
+            at = 0
+            for part in text_slices(batch.column(0)):
+                texts, done = part.to_pylist(), 0
+                for ids in encoder.encode(texts):
+                    own = texts[done : done + len(ids)]
+                    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+                    same = [decoder.text(values[a:b]) == (t or "") for a, b, t in zip(ends[:-1], ends[1:], own, strict=True)]
+                    rest = [c.slice(at + done, len(ids)) for c in batch.columns[1:]]
+                    yield pa.RecordBatch.from_arrays([*rest, ids, pa.array(same)], [*others, ids_name, equal_name])
+                    done += len(ids)
+                at += len(texts)
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
     schema = f"{kept}{', ' * bool(others)}`{ids_name}` array<int>, `{equal_name}` boolean"

@@ -1,7 +1,9 @@
 import os
+import random
 import sys
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -38,11 +40,25 @@ def test_ids_equal_the_reference_encoder_and_decode_back(spark, data_dir, vocabu
 
 def test_chunks_do_not_change_the_result(vocabulary, monkeypatch):
     texts = [t for _, t in TEXTS if t != TEXTS[11][1]] + ODD
-    whole = [r for a in pieces.encode_texts(texts, vocabulary, pieces.PairMemory(vocabulary)) for r in a.to_pylist()]
-    monkeypatch.setattr(pieces, "CHUNK", 50)
-    monkeypatch.setattr(pieces, "DOCS", 3)
-    small = pieces.PairMemory(vocabulary, bits=3)
-    assert whole == [r for a in pieces.encode_texts(texts, vocabulary, small) for r in a.to_pylist()]
+    whole = [r for a in pieces.Encoder(vocabulary).encode(texts) for r in a.to_pylist()]
+    for name, size in (("CHUNK", 50), ("DOCS", 3), ("LONG", 40), ("TEXT_BYTES", 100), ("KNOWN_WORDS", 5)):
+        monkeypatch.setattr(pieces, name, size)
+    small = pieces.Encoder(vocabulary, pair_bits=3)
+    slices = list(pieces.text_slices(pa.array(texts)))
+    assert len(slices) > 5
+    assert whole == [r for part in slices for a in small.encode(part.to_pylist()) for r in a.to_pylist()]
+
+
+def test_long_words_are_cut_and_encoded_as_a_whole(vocabulary):
+    """Words of many characters, made up for the test, equal the reference encoder's."""
+    draw = random.Random(3)
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for letters in ("abcdefgh/_-+XYZ0123", "the quick \u6f22\u5b57\u0416\u0434".replace(" ", ""), "=-"):
+        word = "".join(draw.choices(letters, k=50_000))
+        got = [r for a in pieces.Encoder(vocabulary).encode([word, "a " + word]) for r in a.to_pylist()]
+        assert got == [model.encode(word), model.encode("a " + word)]
+    parts = pieces.cut_long_word("".join(draw.choices("abcdefgh/_-+XYZ0123", k=50_000)), vocabulary.neighbours)
+    assert max(map(len, parts)) < 2 * pieces.LONG + 2
 
 
 def test_empty_table(spark, vocabulary):

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm import maxscore, mixing, pieces, pii, quality, repeats, secrets, simhash, toxicity, urls
+from clickwise.llm.conversations import repair_conversations, repaired_digests
 from clickwise.llm.spans import count_kind, span_list
 from clickwise.llm.text import words
-from clickwise.session import read_table
+from clickwise.session import fresh_dir, materialize, read_table
 
 #: Hosts and paths that are settled before any learned verdict.
 URL_RULES = (
@@ -142,3 +143,28 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col(score).alias("score"),
         (F.col(score) >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation's ``rows``, the cheapest edits, and a digest of the result.
+
+    ``conversations`` names those to report on (``conv_id``), also where no rows are left of them.
+    """
+    repaired = materialize(repair_conversations(rows), fresh_dir(rows.sparkSession, "repaired-conversations"))
+    counts = ("blank", "duplicate", "truncated", "illegal", "cost")
+    turns = rows.groupBy("conv_id").agg((F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
+    # One row per conversation and finding, added up below.
+    edits = repaired.select(F.col("conversation").alias("conv_id"), *counts, F.struct("part", "number", "audit").alias("edits"))
+    digests = repaired_digests(repaired).select(F.col("conversation").alias("conv_id"), "sha256")
+    findings = (
+        edits.unionByName(turns, allowMissingColumns=True)
+        .unionByName(digests, allowMissingColumns=True)
+        .unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
+    )
+    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("gaps", *counts)}
+    ordered = F.transform(F.array_sort(F.collect_list("edits")), lambda e: e["audit"])
+    return findings.groupBy("conv_id").agg(
+        *total.values(),
+        F.array_join(ordered, "").alias("audit"),
+        F.coalesce(F.max("sha256"), _digest(F.lit(""))).alias("repaired_sha256"),
+    )

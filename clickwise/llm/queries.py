@@ -11,6 +11,8 @@ from clickwise.llm import maxscore, mixing, pieces, pii, quality, repeats, secre
 from clickwise.llm.conversations import repair_conversations, repaired_digests
 from clickwise.llm.spans import count_kind, span_list
 from clickwise.llm.text import words
+from clickwise.llm.token_files import read_token_files, write_token_files
+from clickwise.llm.whitening import fit_whitening
 from clickwise.session import fresh_dir, materialize, read_table
 
 #: Hosts and paths that are settled before any learned verdict.
@@ -25,6 +27,8 @@ URL_RULES = (
 
 #: The SentencePiece model's name in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: The tokenizer of the token files in the same folder, and the id that ends each document there.
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 
 
 def piece_vocabulary() -> pieces.Vocabulary:
@@ -168,3 +172,35 @@ def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame
         F.array_join(ordered, "").alias("audit"),
         F.coalesce(F.max("sha256"), _digest(F.lit(""))).alias("repaired_sha256"),
     )
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's tokens stand in the corpus written as token files, and a checksum of them."""
+    folder = fresh_dir(spark, "token-files")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        write_token_files(read_table(spark, sf_dir, "documents"), folder, file.read(), end_id=END_ID)
+    return read_token_files(spark, folder).select(
+        F.col("key").alias("doc_id"),
+        "start",
+        F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings' first 16 whitened components, one row each."""
+    # Entries are counted in steps of 1/64 from a point far below them all.
+    entries = F.transform(maxscore.whole_numbers(F.col("embedding")), lambda x: x + 1_000_000)
+    rows = read_table(spark, sf_dir, "embeddings").select("vec_id", entries.alias("vector")).where("vector is not null")
+    fitted = fit_whitening(rows, "vector", components=16)
+    values = fitted.transform(rows, "vec_id", "vector")
+    explained = F.array(*map(F.lit, fitted.explained.tolist())) if len(fitted.explained) else F.array().cast("array<double>")
+    return values.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(fitted.identity_error).cast("double").alias("identity_error"),
+    )

@@ -117,3 +117,19 @@ def prefix_sums(
             F.col(f"__t_{name}_before") + F.coalesce(F.sum(c).over(within), F.lit(0)),
         )
     return out.drop(_PID, *[f"__t_{n}_before" for n in weights])
+
+
+def last_known(df: DataFrame, order: str, value: str, name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the non-null ``value`` of the latest row at or before each row in ``order``.
+
+    Rows equal in ``order`` see each other's value.  At most one of them should have one.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(_partitions(df, num_partitions), order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    latest = ranged.where(F.col(value).isNotNull()).groupBy(_PID).agg(F.max_by(value, order).alias("__last"))
+    # One row per partition; those without a value hand on the one before.
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.select(_PID).distinct().join(latest, _PID, "left").select(_PID, F.last("__last", True).over(before).alias("__carried"))
+    within = Window.partitionBy(_PID).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(parts), _PID)
+    return out.withColumn(name, F.coalesce(F.last(value, True).over(within), "__carried")).drop(_PID, "__carried")

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.models.bayes import CategoricalNaiveBayes
 from clickwise.models.ctr import GroupClickRate, SmoothedClickRate
+from clickwise.models.pairwise import PairwiseRanker
 from clickwise.models.random import RandomScorer
+from clickwise.operators.bootstrap import resampled_auc, resampled_means
 from clickwise.operators.metrics import average_precision, mean_average_precision, roc_auc
 from clickwise.operators.splits import label_group_holdout
 from clickwise.plans.scoring import fit_and_rank
@@ -102,18 +104,71 @@ def rank_with_best_to(clicks: DataFrame, test: DataFrame, models: dict, out_path
     return compared
 
 
-def benchmark_click_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Compare click rates per ad, campaign and advertiser, and rank the test ads with the best."""
-    ads = read_table(spark, root, "promoted_content")
-    models = {
+def click_rate_models(ads: DataFrame) -> dict:
+    """Click rates per ad, campaign and advertiser, by name."""
+    return {
         "ad": SmoothedClickRate(BENCHMARK_REG),
         "campaign": GroupClickRate(ads, "campaign_id", BENCHMARK_REG),
         "advertiser": GroupClickRate(ads, "advertiser_id", BENCHMARK_REG),
     }
+
+
+def benchmark_click_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Compare click rates per ad, campaign and advertiser, and rank the test ads with the best."""
+    models = click_rate_models(read_table(spark, root, "promoted_content"))
     clicks, test = read_table(spark, root, "clicks_train"), read_table(spark, root, "clicks_test")
     return rank_with_best_to(clicks, test, models, fresh_dir(spark, "best-ranking"))
 
 
+def compare_with_confidence(clicks: DataFrame, models: dict, resamples: int = 2000, seed: int = 0) -> DataFrame:
+    """MAP@12 and ROC AUC of each model with 95 percent confidence intervals.
+
+    Columns ``model, metric, value, low, high, gap_low, gap_high``; the gaps are to the first
+    model of ``models`` on the same resamples of held-out displays.  Resamples on which a
+    metric is undefined don't count for it, and an undefined value has no bounds.
+    """
+    spark = clicks.sparkSession
+    key = F.xxhash64("display_id", F.lit(seed)).alias("draw_key")
+    values, precision, rows = [], [], []
+    for i, model in enumerate(models.values()):
+        scored = materialize(holdout_scores(clicks, model), fresh_dir(spark, "holdout-scores"))
+        own = materialize(average_precision(scored, MAP_K).select(F.lit(i).alias("model"), key, F.col("ap").alias("value")), fresh_dir(spark, "holdout-precision"))
+        precision.append(own)
+        labelled = scored.where(F.col("clicked").isin(0, 1) & F.col("prediction").isNotNull())
+        rows.append(labelled.select(F.lit(i).alias("model"), F.col("prediction").alias("score"), key, "clicked"))
+        values.append(own.agg(F.avg("value").alias("value")).select(F.lit(i).alias("model"), F.lit("map12").alias("metric"), "value"))
+        values.append(roc_auc(scored).select(F.lit(i).alias("model"), F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value")))
+    resampled = resampled_means(reduce(DataFrame.union, precision), resamples).withColumn("metric", F.lit("map12"))
+    resampled = resampled.unionByName(resampled_auc(reduce(DataFrame.union, rows), resamples).withColumn("metric", F.lit("roc_auc")))
+    resampled = materialize(resampled, fresh_dir(spark, "resampled-metrics"))
+    first = resampled.where("model = 0").select("metric", "resample", F.col("value").alias("base"))
+    ends = F.array(F.lit(0.025), F.lit(0.975))
+    bounds = resampled.join(first, ["metric", "resample"]).groupBy("model", "metric").agg(
+        F.percentile("value", ends).alias("own"), F.percentile(F.col("value") - F.col("base"), ends).alias("gap")
+    )
+    names = F.element_at(F.array(*map(F.lit, models)), F.col("model") + 1)
+    defined = F.col("value").isNotNull()
+    ranges = {"low": F.col("own")[0], "high": F.col("own")[1], "gap_low": F.col("gap")[0], "gap_high": F.col("gap")[1]}
+    return reduce(DataFrame.union, values).join(bounds, ["model", "metric"], "left").select(
+        names.alias("model"), "metric", "value", *[F.when(defined, c).alias(n) for n, c in ranges.items()]
+    )
+
+
+def benchmark_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether click rates per campaign or advertiser truly differ from those per ad."""
+    models = click_rate_models(read_table(spark, root, "promoted_content"))
+    return compare_with_confidence(read_table(spark, root, "clicks_train"), models)
+
+
+def rank_held_out_pairwise(spark: SparkSession, root: str) -> DataFrame:
+    """Order the ads of held-out displays by a ranker that learned from pairs in the other displays."""
+    clicks = read_table(spark, root, "clicks_train")
+    scored = holdout_scores(clicks, PairwiseRanker(read_table(spark, root, "promoted_content")))
+    shown = scored.select("display_id", "ad_id", F.col("prediction").alias("score")).distinct()
+    order = Window.partitionBy("display_id").orderBy(F.desc("score"), "ad_id")
+    return shown.withColumn("rank", F.row_number().over(order))
+
+
 # Reference SQL (DuckDB) for the holdout benchmarks.  The shared prefix
 # defines the held-out displays, the fitting rows and per-display relevance.
 HOLDOUT_CTES = """

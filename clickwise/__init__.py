@@ -17,4 +17,11 @@ Subpackages:
 * ``streaming``  Structured Streaming and incremental batch jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers travel with the job, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "models", "sources", "plans", "streaming"]

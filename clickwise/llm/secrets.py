@@ -35,8 +35,15 @@ IDENTIFIER_PARTS = (
     "batch size order price table column field key map set get add remove update create delete read write "
     "open close start end first last next previous time date year month day hour total sum average report "
     "image video article news category topic source target group member account profile setting version "
-    "release build config server client request response message error warning status result search filter"
+    "release build config server client request response message error warning status result search filter "
+    "usr lib share local include opt src bin doc python perl linux gnu debian dist packages locale messages "
+    "cache module init main util common core base string object function class static import export async "
+    "thread process memory kernel driver device network socket stream buffer queue graph node edge matrix "
+    "vector parser syntax query schema backup archive gzip json yaml xml html script style window layout "
+    "color font crypto freetype analysis native debug compress header changelog project"
 ).split()
+#: Short parts with digits in them, as versions, formats and machines have.
+NUMBERED_PARTS = "x86_64 utf8 sha256 python3 py313 v2 x509 iso_8859 i18n base64 mp4 h264 oauth2 gtk20 ipv6 w3c 3d s3".split()
 
 
 @dataclass(frozen=True)
@@ -63,26 +70,44 @@ class CharacterModels:
         return let(places, ratio)
 
 
-def sample_tokens(spark: SparkSession, n: int = 4000) -> DataFrame:
+def sample_tokens(spark: SparkSession, n: int = 16_000) -> DataFrame:
     """``n`` labelled training tokens (``token``, ``is_random``), the same on every call.
 
-    Random ones are digests in base 64 or hexadecimal; ordinary ones are identifiers
-    put together from common words, with and without separators and numbers.
+    Random ones are digests in base 64 or hexadecimal; ordinary ones are identifiers and
+    paths put together from common words, short numbered parts, numbers and separators.
     """
-    parts = F.array(*[F.lit(p) for p in IDENTIFIER_PARTS])
+    parts, numbered = (F.array(*map(F.lit, p)) for p in (IDENTIFIER_PARTS, NUMBERED_PARTS))
     digest = F.sha2(F.col("id").cast("string"), 256)
 
+    def draw(i: int, n: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(i)), F.lit(n)).cast("int")
+
     def part(i: int) -> Column:
-        return F.get(parts, F.pmod(F.xxhash64("id", F.lit(i)), F.lit(len(IDENTIFIER_PARTS))).cast("int"))
+        return F.get(parts, draw(i, len(IDENTIFIER_PARTS)))
+
+    def extra(i: int) -> Column:
+        """A numbered part, a number, or a word in another case."""
+        choice = draw(i + 100, 5)
+        return (
+            F.when(choice == 0, F.get(numbered, draw(i + 200, len(NUMBERED_PARTS))))
+            .when(choice == 1, draw(i + 300, 3000).cast("string"))
+            .when(choice == 2, F.upper(part(i)))
+            .when(choice == 3, F.concat(F.initcap(part(i)), F.initcap(part(i + 400))))
+            .otherwise(F.concat(part(i), draw(i + 500, 20)))
+        )
 
-    shape = F.pmod(F.xxhash64("id"), F.lit(4))
+    shape = draw(0, 8)
     ordinary = (
-        F.when(shape == 0, F.concat_ws("_", part(1), part(2), part(3)))
-        .when(shape == 1, F.concat_ws("-", part(1), part(2), part(3), F.pmod("id", F.lit(1000))))
-        .when(shape == 2, F.concat(part(1), F.initcap(part(2)), F.initcap(part(3))))
-        .otherwise(F.concat_ws("/", part(1), part(2), F.concat(part(3), F.pmod("id", F.lit(100)))))
+        F.when(shape == 0, F.concat_ws("_", part(1), part(2), extra(3)))
+        .when(shape == 1, F.concat_ws("-", part(1), part(2), extra(3)))
+        .when(shape == 2, F.concat(part(1), F.initcap(part(2)), F.initcap(part(3)), draw(4, 100)))
+        .when(shape == 3, F.concat_ws("/", F.lit(""), part(1), part(2), extra(3), F.concat_ws("_", part(4), part(5))))
+        .when(shape == 4, F.concat_ws("/", F.lit(""), part(1), extra(2), F.concat_ws("-", part(3), extra(4)), F.lit("")))
+        .when(shape == 5, F.concat(F.lit("/"), part(1), F.lit("/__"), part(2), F.lit("__/"), part(3), extra(4)))
+        .when(shape == 6, F.concat_ws("=", F.concat_ws("_", part(1), part(2)), extra(3)))
+        .otherwise(F.concat_ws("/", part(1), part(2), extra(3)))
     )
-    random = F.when(shape < 3, F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9+/=]", "")).otherwise(digest)
+    random = F.when(draw(1, 4) < 3, F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9+/=]", "")).otherwise(digest)
     return spark.range(n).select(
         F.when(F.col("id") % 2 == 0, random).otherwise(ordinary).alias("token"),
         (F.col("id") % 2 == 0).alias("is_random"),

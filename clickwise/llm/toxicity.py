@@ -48,11 +48,17 @@ def text_features(text: Column, lexicon: tuple[str, ...]) -> Column:
 
     def measure(tokens: Column) -> Column:
         n = F.greatest(F.size(tokens), F.lit(1))
+
+        def around(i: Column) -> Column:
+            """Up to four words on either side of word ``i`` (from 0), and itself."""
+            first = F.greatest(i - 3, F.lit(1))
+            return F.slice(tokens, first, i + 6 - first)
+
         insult = F.filter(tokens, lambda w: _any_of(w, INSULTS))
         near = F.filter(
             tokens,
             lambda w, i: _any_of(w, INSULTS)
-            & F.exists(F.slice(tokens, F.greatest(i - 3, F.lit(1)), F.lit(7)), lambda v: _any_of(v, SECOND_PERSON)),
+            & F.exists(around(i), lambda v: _any_of(v, SECOND_PERSON)),
         )
         learned = F.filter(tokens, lambda w: _any_of(F.substring(w, 1, PREFIX), lexicon))
         chars = F.greatest(F.length(text), F.lit(1))

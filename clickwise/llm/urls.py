@@ -6,6 +6,7 @@ host and the path, trained from a small table of labelled URLs.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,53 +19,25 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.text import ascii_lower, spare_names
 
-#: Made-up URLs that show what the filter should learn: 1 to block, 0 to allow.
-LABELLED_URLS = (
-    ("https://www.cheap-meds.example/en/buy-pills-online", 1),
-    ("http://pills-discount.example/order?ref=mail", 1),
-    ("https://cheap-pharmacy.example/viagra-pills.html", 1),
-    ("http://spam-links.example/farm/page1", 1),
-    ("http://link-farm.example/seo/spam", 1),
-    ("https://free-casino.example/bonus-spins", 1),
-    ("https://casino-jackpot.example/play/slots", 1),
-    ("http://online-betting-casino.example/win", 1),
-    ("https://xxx-video.example/free", 1),
-    ("http://adult-cams.example/live", 1),
-    ("https://hot-porn.example/watch/1", 1),
-    ("http://replica-watches.example/cheap", 1),
-    ("https://cheap-replica-bags.example/sale", 1),
-    ("http://win-free-phone.example/claim-prize", 1),
-    ("https://claim-your-prize.example/winner", 1),
-    ("http://payday-loans-fast.example/apply", 1),
-    ("https://easy-cash-loans.example/now", 1),
-    ("http://crack-keygen.example/download", 1),
-    ("https://warez-torrents.example/crack/full", 1),
-    ("http://phishing-bank-login.example/verify-account", 1),
-    ("https://spam-blog-farm.example/auto/post-1", 1),
-    ("http://lose-weight-pills.example/trick", 1),
-    ("https://www.daily-news.example/world/2021/05/story", 0),
-    ("https://news.city-times.example/en/politics/412.html", 0),
-    ("https://blog.travel-notes.example/posts/rome", 0),
-    ("https://en.encyclopedia.example/wiki/Physics", 0),
-    ("https://docs.library.example/en/latest/index.html", 0),
-    ("https://www.university.example/research/papers?page=2", 0),
-    ("https://m.weather.example/fr/paris", 0),
-    ("https://recipes.kitchen.example/de/kuchen/88", 0),
-    ("https://forum.garden.example/thread/1203#top", 0),
-    ("http://museum.example/exhibitions/spring", 0),
-    ("https://www.health-service.example/advice/flu", 0),
-    ("https://shop.bookstore.example/isbn/9780000000000", 0),
-    ("https://www.football.example/es/results/25", 0),
-    ("https://code.repository.example/project/readme", 0),
-    ("https://help.software.example/en/install?utm_source=feed", 0),
-    ("https://blog.history.example/en/960", 0),
-    ("http://www.parliament.example/debates/2020/", 0),
-    ("https://science.magazine.example/articles/stars.html", 0),
-    ("https://www.theatre.example/en/666/", 0),
-    ("https://another.north.example/de/612", 0),
-    ("http://this.other.example/fr/414?page=2&ref=x", 0),
-    ("https://m.station.example/es/797#top", 0),
-)
+#: Words that stand in the names of unwanted sites, and of others.
+UNWANTED = (
+    "casino slots jackpot poker betting roulette bonus-spins pills viagra meds pharmacy diet-pills weight-loss "
+    "xxx porn adult-cams escort hot-singles sexy replica fake-watches cheap-bags payday loans easy-cash "
+    "free-phone claim-prize winner lottery crack keygen warez torrents serial-keys spam link-farm seo-links "
+    "buy-followers phishing verify-account bank-login crypto-doubler get-rich miracle-cure malware"
+).split()
+WANTED = (
+    "news times daily weather sports football travel recipes kitchen garden library museum university college "
+    "school science physics history biology research health hospital clinic advice parliament government city "
+    "council bank insurance bookstore music theatre cinema festival magazine journal encyclopedia wiki docs "
+    "software code project forum community blog photos maps trains airport hotel farm forest mountain river "
+    "north station other another something people this that thing place house family children company"
+).split()
+#: What sites of either kind have in common, so that it tells nothing.
+HOST_FORMS = ("www.{a}-{b}", "{a}-{b}", "{a}{b}", "blog.{a}", "m.{a}-{c}", "{c}-{a}", "{a}.{c}", "www.{a}", "{c}{a}")
+COMMON = "best online my the top world info web net-shop site center group club point".split()
+ENDS = ("example", "example.org", "example.net", "example.com", "test")
+PATHS = ("", "/", "/en/{n}", "/de/{n}/", "/fr/{n}?page=2&ref=x", "/es/{n}#top", "/{a}/{n}.html", "/index.html", "/{c}/{a}", "/posts/{n}", "/2021/05/{a}")
 
 
 @dataclass(frozen=True)
@@ -113,9 +86,20 @@ def url_grams(host: Column, path: Column, sizes: Sequence[int] = (3, 4)) -> Colu
     return F.concat(*[grams(text, mark, n) for text, mark in ((host, "h:"), (path, "p:")) for n in sizes])
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The library's own small training table: ``url``, ``label``."""
-    return spark.createDataFrame([*LABELLED_URLS], "url string, label int")
+def labelled_urls(spark: SparkSession, n: int = 1200) -> DataFrame:
+    """The library's own training table: ``n`` made-up URLs (``url``), and whether to block them (``label``).
+
+    Unwanted and other sites differ in the words of their names alone; both have the same
+    kinds of hosts, endings, languages and paths.  Every call gives the same rows.
+    """
+    draw = random.Random(0)
+    rows = []
+    for i in range(n):
+        words = UNWANTED if i % 2 else WANTED
+        parts = {"a": draw.choice(words), "b": draw.choice(words), "c": draw.choice(COMMON), "n": draw.randint(1, 999)}
+        host, path = draw.choice(HOST_FORMS).format(**parts), draw.choice(PATHS).format(**parts)
+        rows.append((f"https://{host}.{draw.choice(ENDS)}{path}", i % 2))
+    return spark.createDataFrame(rows, "url string, label int")
 
 
 def train_url_model(labelled: DataFrame, features: int = 1 << 12) -> PipelineModel:

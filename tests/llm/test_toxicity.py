@@ -21,3 +21,11 @@ def test_odd_texts_and_one_sided_labels(spark):
     assert [r[0] for r in scored.select(score).collect()] == [0.0] * 4
     features = docs.select(toxicity.text_features(F.col("text"), ()).alias("m")).collect()
     assert set(features[0].m) == {0.0} and features[2].m.insults == 0.4 and features[2].m.near_you == 0.4
+
+
+def test_insults_count_as_near_within_four_words(spark):
+    # Word orders made up for the test.
+    cases = [("x x x x idiot a b c you", True), ("x x x x idiot a b c d you", False), ("you a b c idiot x x x x", True), ("you a b c d idiot x x x", False), ("idiot you", True)]
+    docs = spark.createDataFrame(cases, "text string, near boolean")
+    rows = docs.select("near", toxicity.text_features(F.col("text"), ()).alias("m")).collect()
+    assert [r.m.near_you > 0 for r in rows] == [r.near for r in rows]

@@ -39,3 +39,23 @@ def test_model_is_right_on_urls_it_has_not_seen(spark, model):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(unseen)], "page_id long, url string")
     got = urls.judge_urls(pages, "page_id", [], model).orderBy("page_id").collect()
     assert sum(r.verdict == v for r, (_, v) in zip(got, unseen, strict=True)) >= 7
+
+
+def test_model_is_right_on_held_out_hosts(spark):
+    rows = urls.labelled_urls(spark, 2400).withColumn("host", urls.host_of(F.col("url")))
+    held = F.pmod(F.xxhash64("host"), F.lit(4)) == 0
+    fitted = urls.train_url_model(rows.where(~held))
+    judged = urls.judge_urls(rows.where(held), "label", [], fitted).toPandas()
+    assert len(judged) > 400
+    assert ((judged.verdict == "block") == judged.label).mean() >= 0.95
+
+
+def test_language_and_page_number_do_not_decide(spark, model):
+    """One made-up host's pages get one verdict."""
+    pages = [(h, f"https://{h}.example/{lang}/{n}") for h in ("thther", "evening-news", "mega-casino") for lang in ("en", "de", "fr", "es") for n in (3, 77, 666)]
+    judged = urls.judge_urls(spark.createDataFrame(pages, "key string, url string"), "key", [], model)
+    assert judged.select("host", "verdict").distinct().count() == 3
+
+
+def test_empty_table(spark, model):
+    assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), "page_id", queries.URL_RULES, model).count() == 0

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.operators.dense import dense_index
 from clickwise.session import fresh_dir, materialize
 
 ANCHOR = 16
@@ -319,14 +320,21 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 def remove_repeats(docs: DataFrame, key: str, text: str = "text", length: int = 50) -> DataFrame:
     """For every row: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
-    ``key`` holds unique whole numbers.  Texts are taken as UTF-8 bytes, null as empty.
+    ``key`` holds whole numbers.  Texts are taken as UTF-8 bytes, null as empty.
     A null ``key`` takes no part and loses nothing; texts shorter than ``length`` lose nothing.
+    Rows with equal keys follow each other by a hash of their text, as documents of their own.
     """
     bodies = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("body"))
-    runs = repeated_passages(bodies.where("doc_id is not null"), length)
+    bodies = bodies.withColumn("key", F.col("doc_id"))
+    known = bodies.where("doc_id is not null")
+    if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        known = dense_index(known.withColumn("hash", F.xxhash64("body")), ["key", "hash"], "place")
+        known = materialize(known.select(F.col("place").alias("doc_id"), "body", "key"), fresh_dir(docs.sparkSession, "numbered-texts"))
+        bodies = known.union(bodies.where("doc_id is null"))
+    runs = repeated_passages(known.select("doc_id", "body"), length)
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     joined = bodies.join(runs, "doc_id", "left").select(
-        "doc_id", "body", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts")
+        "key", "body", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,9 +80,9 @@ def test_empty_table(spark):
 
 def test_rows_with_equal_keys_are_documents_of_their_own(spark):
     # Made-up texts of different lengths around one passage.
-    passage = PROSE[:200]
+    passage = PROSE[:100]
     rows = [(7, "#" * 3 + passage), (7, passage + "%" * 40), (None, passage), (8, passage), (9, "!")]
     got = [(r.doc_id, r.n_removed, len(r.kept)) for r in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA), "doc_id").collect()]
     seventh = sorted(r for r in got if r[0] == 7)
-    assert seventh in ([(7, 0, 203), (7, 200, 40)], [(7, 0, 240), (7, 200, 3)])
-    assert sorted(r for r in got if r[0] != 7 and r[0]) == [(8, 200, 0), (9, 0, 1)] and (None, 0, 200) in got
+    assert seventh in ([(7, 0, 103), (7, 100, 40)], [(7, 0, 140), (7, 100, 3)])
+    assert sorted(r for r in got if r[0] != 7 and r[0]) == [(8, 100, 0), (9, 0, 1)] and (None, 0, 100) in got

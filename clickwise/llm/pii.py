@@ -3,9 +3,11 @@
 Strict patterns find mail addresses, IP addresses, card and phone numbers;
 these always count.  Looser candidates (number groups, and addresses with
 "at" spelled out) are voted on by pattern, gazetteer and context labelers.
+Strict mail addresses and phone numbers get the same votes and one more, for
+being confirmed, so the labelers can be held against contacts that are certain.
 Expectation-maximisation estimates the labelers' reliabilities from all
-candidates, and its posteriors train a logistic span classifier that also
-sees the span's form.  All work on rows is column expressions.
+these spans, and its posteriors train a logistic span classifier that sees the
+span's form but not whether it was confirmed.  All work on rows is column expressions.
 """
 
 from __future__ import annotations
@@ -33,16 +35,18 @@ IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[0-9\x20-](?<![\x20-][\x20-]))*[0-9]"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE = (
-    r"(?<![0-9A-Za-z+.,-])\(?[0-9][0-9\x20().-]{5,40}[0-9](?![0-9A-Za-z])"
-    r"|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,64}(?:\x20?[\[(]dot[\])]\x20?|\.)[a-z]{2,12}"
+    r"(?<![0-9A-Za-z+.,-])\(?[0-9][0-9\x20().-]{5,}[0-9](?![0-9A-Za-z])"
+    r"|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:\x20?[\[(]dot[\])]\x20?|\.)[a-z]{2,}+"
 )
 CONTEXT = 32
 CONTACT_WORDS = r"(?i)\b(?:phone|tel|telephone|mobile|cell|call|fax|whatsapp|contact|mail|e-mail|ssn|passport|téléphone|telefon|teléfono|anruf|llame)\b"
 OTHER_WORDS = r"(?i)\b(?:isbn|issn|version|page|pages|order|item|invoice|year|total|figure|table|chapter)\b"
 #: Calling prefixes and mail providers.
-KNOWN_PARTS = r"(?i)^\(?(?:00(?:1|33|34|39|44|49)|0[1-9])|\b(?:gmail|outlook|hotmail|yahoo|proton|gmx|icloud)\b"
-DATE_OR_AMOUNT = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}.*|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}|[0-9]{1,3}(?:[.\x20][0-9]{3})+|[0-9]+\.[0-9]+|[0-9]{4}\x20?-\x20?[0-9]{4})$"
+KNOWN_PARTS = r"(?i)^\(?(?:(?:00|\+)(?:1|33|34|39|44|49)|0[1-9])|\b(?:gmail|outlook|hotmail|yahoo|proton|gmx|icloud)\b"
+DATE_OR_AMOUNT = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}.*|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}|[0-9]{1,3}(?:[.\x20][0-9]{3})++|[0-9]+\.[0-9]+|[0-9]{4}\x20?-\x20?[0-9]{4})$"
 N_LABELERS = 4
+#: Strict kinds that are contacts, as the loose candidates may be.
+CONFIRMED_KINDS = (KINDS.index("email"), KINDS.index("phone"))
 
 
 def digits(match: Column) -> Column:
@@ -71,14 +75,14 @@ def strict_spans(text: Column) -> Column:
     )
 
 
-def labeled_candidates(text: Column, known: Column) -> Column:
-    """Loose candidates outside the ``known`` spans with the labelers' votes and their form."""
+def labeled(text: Column, spans: Column) -> Column:
+    """``spans`` of ``text`` with the labelers' votes and their form."""
 
     def describe(span: Column) -> Column:
         match = span["match"]
         before = F.substring(text, F.greatest(F.lit(1), span["start"] - (CONTEXT - 1)), F.least(F.lit(CONTEXT), span["start"]))
         n = digits(match)
-        spelled = match.rlike("(?i)[\\[(]at[\\])]")
+        spelled = match.rlike("(?i)[\\[(]at[\\])]|@")
         votes = F.array(
             F.when(spelled | n.between(9, 12), 1).when((n < 7) | (n > 15), -1).otherwise(0),
             F.when(match.rlike(KNOWN_PARTS), 1).otherwise(0),
@@ -95,7 +99,7 @@ def labeled_candidates(text: Column, known: Column) -> Column:
             match.alias("match"), votes.alias("votes"), form.alias("form"),
         )
 
-    return F.transform(let(find_spans(text, LOOSE, 4), lambda s: outside(s, known)), describe)
+    return F.transform(spans, describe)
 
 
 @dataclass(frozen=True)
@@ -119,22 +123,23 @@ class SpanClassifier:
         return total > 0
 
 
-def fit_span_classifier(candidates: DataFrame, column: str) -> SpanClassifier:
-    """Learn labeler reliabilities, then the classifier, from all candidate spans.
+def fit_span_classifier(spans: DataFrame, candidates: str, confirmed: str) -> SpanClassifier:
+    """Learn labeler reliabilities, then the classifier, from all ``candidates`` and ``confirmed`` spans.
 
     Spark counts the distinct combinations of votes and form; their number is
     bounded by what those can hold, not by the data.
     """
-    span = candidates.select(F.explode(column).alias("s"))
-    counted = span.groupBy(F.col("s.votes").alias("votes"), F.col("s.form").alias("form")).count().collect()
+    parts = [spans.select(F.explode(c).alias("s"), F.lit(vote).alias("sure")) for c, vote in ((candidates, 0), (confirmed, 1))]
+    votes = F.array_append("s.votes", F.col("sure")).alias("votes")
+    counted = parts[0].union(parts[1]).groupBy(votes, F.col("s.form").alias("form")).count().collect()
     rows = sorted((tuple(r["votes"]), tuple(r["form"]), r["count"]) for r in counted)
     patterns: dict[tuple[int, ...], int] = {}
     for votes, _, n in rows:
         patterns[votes] = patterns.get(votes, 0) + n
-    model = fit_votes(sorted(patterns.items()), N_LABELERS, prior_against=0.5)
+    model = fit_votes(sorted(patterns.items()), N_LABELERS + 1, prior_against=0.5)
     if not rows:
         return SpanClassifier((-1.0, *[1.0] * N_LABELERS, 0.0, 0.0, 0.0))
-    x = np.array([SpanClassifier.features(v, f) for v, f, _ in rows])
+    x = np.array([SpanClassifier.features(v[:N_LABELERS], f) for v, f, _ in rows])
     target = np.array([1 / (1 + math.exp(-max(-30.0, min(30.0, model.log_odds(v))))) for v, _, _ in rows])
     mass = np.array([n for _, _, n in rows], float)
     mass /= mass.sum()
@@ -150,15 +155,20 @@ def fit_span_classifier(candidates: DataFrame, column: str) -> SpanClassifier:
 def find_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """For every row of ``docs``: ``key``, ``strict`` spans, and ``learned`` spans that the classifier adds.
 
-    Null text counts as empty and has no spans.  The spans, without the texts,
+    Null text counts as empty and has no spans; repeated rows stay, and an empty table
+    gives one.  The spans, without the texts,
     are written once under the checkpoint folder, because the classifier learns
     from all of them before it judges any.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     strict = docs.select(F.col(key), whole.alias("whole")).withColumn("strict", strict_spans(F.col("whole")))
-    found = strict.withColumn("candidates", labeled_candidates(F.col("whole"), F.col("strict"))).drop("whole")
+    loose = let(find_spans(F.col("whole"), LOOSE, KINDS.index("contact")), lambda s: outside(s, F.col("strict")))
+    contacts = F.filter("strict", lambda s: s["kind"].isin(*CONFIRMED_KINDS))
+    found = strict.select(
+        key, "strict", labeled(F.col("whole"), loose).alias("candidates"), labeled(F.col("whole"), contacts).alias("confirmed")
+    )
     found = materialize(found, fresh_dir(docs.sparkSession, "personal-data"))
-    model = fit_span_classifier(found, "candidates")
+    model = fit_span_classifier(found, "candidates", "confirmed")
     learned = F.transform(
         F.filter("candidates", model.accepts),
         lambda s: F.struct(*[s[c].alias(c) for c in ("start", "kind", "end", "match")]),

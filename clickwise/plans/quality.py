@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.relational import expand_copies
-from clickwise.session import fresh_dir, read_table
+from clickwise.session import fresh_dir, materialize, read_table
 from clickwise.sources.parquet import write_parquet
 
 BASE_REASONS = ("null_clicked", "bad_label", "unknown_display", "unknown_ad", "clicks_not_one")
@@ -26,13 +26,20 @@ ROW_KEYS = ["display_id", "ad_id", "clicked"]
 
 
 def flag_distinct_rows(clicks: DataFrame, displays: DataFrame, ads: DataFrame) -> DataFrame:
-    """Distinct rows with their copy count ``n`` and one boolean per base reason."""
+    """Distinct rows with their copy count ``n`` and one boolean per base reason.
+
+    The known keys are written first, because only a join with a plain scan can be
+    split where one ad has very many rows.
+    """
     counted = clicks.groupBy(*ROW_KEYS).agg(F.count(F.lit(1)).alias("n"))
     per_display = counted.groupBy("display_id").agg(
         F.count_if(F.col("clicked") == 1).alias("__clicked_rows")
     )
+    spark = clicks.sparkSession
     known_displays = displays.select("display_id").distinct().withColumn("__display_known", F.lit(True))
+    known_displays = materialize(known_displays, fresh_dir(spark, "known-displays"))
     known_ads = ads.select("ad_id").distinct().withColumn("__ad_known", F.lit(True))
+    known_ads = materialize(known_ads, fresh_dir(spark, "known-ads"))
     flagged = (
         counted.join(per_display, "display_id")
         .join(known_displays, "display_id", "left")

@@ -7,7 +7,7 @@ from clickwise.models.bayes import CategoricalNaiveBayes
 from clickwise.models.ctr import SmoothedClickRate
 from clickwise.operators.metrics import average_precision
 from clickwise.operators.ranking import rank_lists
-from clickwise.plans import benchmarks, documents, encoding, scoring, stats
+from clickwise.plans import benchmarks, documents, encoding, quality, scoring, stats
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -51,6 +51,8 @@ TINY_SKEW = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    # Small tables would otherwise end up in one task, whose output can't be split.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -75,3 +77,15 @@ def test_hot_ads_are_split(spark, tiny_skew, model, after):
     result = after(model.fit(clicks).transform(clicks))
     assert len(result.collect()) == 10_000
     assert "skew=true" in _plan(result)
+
+
+def test_validation_splits_hot_ads(spark, tiny_skew):
+    """Half of all rows show one ad; looking up whether it is known runs in several tasks."""
+    ad = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 997)
+    clicks = spark.range(0, 60_000, 1, 8).select("id", ad.alias("ad_id"), (F.col("id") % 6 == 1).cast("int").alias("clicked"))
+    clicks = clicks.withColumnRenamed("id", "display_id")
+    result = quality.flag_distinct_rows(clicks, clicks.where("display_id > 9"), clicks.where("ad_id > 1"))
+    rows = result.collect()
+    assert sum(r.unknown_ad for r in rows) == sum(i % 2 == 0 or i % 997 < 2 for i in range(60_000))
+    assert sum(r.unknown_display for r in rows) == 10
+    assert "skew=true" in _plan(result)

@@ -27,8 +27,11 @@ from clickwise.operators.dense import dense_index
 from clickwise.session import fresh_dir, materialize
 
 ANCHOR = 16
-#: Bytes of text looked at together, and contexts sorted together.
-CHUNK, SHARD_CONTEXTS = 1 << 22, 1 << 14
+#: Bytes of text looked at together (each takes about a hundred bytes of working memory,
+#: which is fastest when it fits the processor's cache), and contexts sorted together.
+CHUNK, SHARD_CONTEXTS = 1 << 17, 1 << 14
+#: Bytes of text whose contexts a task holds at once.
+HELD = 1 << 24
 #: Contexts from which an anchor is crowded.
 CROWDED = 1 << 12
 _PLACE = np.uint64((1 << 24) - 1)
@@ -87,23 +90,24 @@ def find_contexts(text: np.ndarray, doc_ends: np.ndarray, length: int, crowded:
 def _settled(length: int, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[list[np.ndarray]]]:
     """Reads batches of documents into columns ``anchor``, ``context``, ``doc_id``, ``start``, ``n``, ``repeated``.
 
-    Where a context occurs several times in a batch, the later documents are settled
-    here; they get an anchor of their own, so that a context found all over the corpus
-    doesn't gather in one task.
+    Where a context occurs several times in a batch, or in ``HELD`` bytes of a larger one,
+    the later documents are settled here; they get an anchor of their own, so that a context
+    found all over the corpus doesn't gather in one task.
     """
 
     def settle(rows: list[np.ndarray]) -> list[np.ndarray]:
         anchor, context, doc, start, n = rows
-        order = np.lexsort((doc, context, anchor))
+        order = np.argsort(context)
         anchor, context, doc, start, n = (c[order] for c in (anchor, context, doc, start, n))
-        new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])))[: len(doc)]
-        repeated = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1] if len(doc) else new
+        heads = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])))[: len(doc)])
+        first = np.minimum.reduceat(doc, heads) if len(doc) else doc
+        repeated = doc > np.repeat(first, np.diff(np.append(heads, len(doc))))
         anchor = np.where(repeated, _scramble(anchor ^ doc.astype(np.uint64) * np.uint64(_BASE)), anchor)
         return [anchor.view(np.int64), context.view(np.int64), doc, start.astype(np.int32), n.astype(np.int32), repeated]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
-            ids, found, at = batch.column(0).to_numpy(), [], 0
+            ids, found, at, held = batch.column(0).to_numpy(), [], 0, 0
             sizes = np.array([b.as_buffer().size for b in batch.column(1)], np.int64)
             while at < len(ids):
                 stop = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), CHUNK, side="right")))
@@ -117,6 +121,10 @@ def _settled(length: int, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBa
                     a, c, begin, n = find_contexts(own, ends if len(ends) > 1 else np.array([len(own)]), length, crowded)
                     doc = np.searchsorted(ends, begin + part, side="right")
                     found.append([a, c, ids[at + doc], begin + part - (ends - sizes[at:stop])[doc], n])
+                    held += min(step, len(whole) - part)
+                    if held >= HELD:
+                        yield settle([np.concatenate(c) for c in zip(*found, strict=True)])
+                        found, held = [], 0
                 at = stop
             if found:
                 yield settle([np.concatenate(c) for c in zip(*found, strict=True)])

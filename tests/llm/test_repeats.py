@@ -1,8 +1,10 @@
 import random
 import sys
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,18 @@ def test_a_passage_in_every_document_fills_no_shard(spark, monkeypatch):
     assert different.agg(F.max("n")).first()[0] <= 30 + docs.rdd.getNumPartitions()
 
 
+def test_memory_does_not_grow_with_a_batch():
+    rng = np.random.default_rng(5)
+    # Made-up texts of random letters, 48 MB in one batch.
+    bodies = [rng.integers(97, 123, 1 << 19, dtype=np.uint8).tobytes() for _ in range(96)]
+    batch = pa.record_batch([pa.array(range(96), pa.int64()), pa.array(bodies, pa.binary())], ["doc_id", "body"])
+    tracemalloc.start()
+    found = sum(len(columns[0]) for columns in repeats._settled(50, np.array([], np.uint64))(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > sum(map(len, bodies)) / 36 and peak < 250e6
+
+
 def test_suffix_array_sorts_every_suffix():
     rng = np.random.default_rng(3)
     for alphabet in (1, 2, 4, 200):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.operators.itemsets import common_sets
 from clickwise.operators.similarity import similar_sets
 from clickwise.session import fresh_dir, materialize, read_table
 
@@ -19,25 +19,33 @@ def pages_with_similar_entities(spark: SparkSession, root: str, least: float = 0
 
 
 def topics_read_together(spark: SparkSession, root: str, share: float = 0.1) -> DataFrame:
-    """Sets of topics that at least ``share`` of all users have read, with their lift over chance."""
-    views = read_table(spark, root, "page_views").select("uuid", "document_id").distinct()
+    """Sets of topics that at least ``share`` of all users have read, with their lift over chance.
+
+    What a user has read is kept as one bit for each topic with enough views to be that common.
+    """
+    views = read_table(spark, root, "page_views").select("uuid", "document_id")
     topics = read_table(spark, root, "documents_topics").select("document_id", "topic_id").distinct()
-    read = views.join(topics, "document_id").groupBy("uuid").agg(F.collect_set("topic_id").alias("items"))
-    read = materialize(read, fresh_dir(spark, "topics-read"))
     users = views.agg(F.count_distinct("uuid")).first()[0]
-    least, readers = math.ceil(users * share - 1e-9), read.count()
-    # Half a user less than needed, so that rounding the share leaves out no set.
-    support = max(0.0, (least - 0.5) / max(readers, 1))
-    if support > 1:
-        return spark.createDataFrame([], "topics array<bigint>, users bigint, lift double")
-    sets = materialize(FPGrowth(minSupport=support).fit(read).freqItemsets, fresh_dir(spark, "topic-sets"))
-    # At most 1 / share topics times the topics of one user are this common.
-    single = {r["items"][0]: r["freq"] / users for r in sets.where("size(items) = 1").collect()}
-    shares = F.create_map(*[F.lit(x) for pair in single.items() for x in pair]) if single else F.create_map().cast("map<bigint,double>")
-    chance = F.aggregate(F.array_sort("items"), F.lit(1.0), lambda p, t: p * F.element_at(shares, t))
-    return sets.where("size(items) > 1").select(
-        F.array_sort("items").alias("topics"), F.col("freq").cast("bigint").alias("users"), (F.col("freq") / users / chance).alias("lift")
-    )
+    least = max(1, math.ceil(users * share - 1e-9))
+    viewed = views.groupBy("document_id").count().join(topics.where("topic_id is not null"), "document_id")
+    # At most 1 / share topics times the topic views of one user are left.
+    viewed = viewed.groupBy("topic_id").agg(F.sum("count").alias("n")).where(F.col("n") >= least)
+    popular = sorted(r["topic_id"] for r in viewed.collect())
+    schema = "topics array<bigint>, users bigint, lift double"
+    if not popular:
+        return spark.createDataFrame([], schema)
+    bits = spark.createDataFrame(list(enumerate(popular)), "bit int, topic_id bigint")
+    words = [f"word{i}" for i in range(-(-len(popular) // 64))]
+    own = [F.expr(f"bit_or(if(bit div 64 = {i}, shiftleft(1L, bit % 64), 0L))").alias(w) for i, w in enumerate(words)]
+    pages = materialize(topics.join(F.broadcast(bits), "topic_id").groupBy("document_id").agg(*own), fresh_dir(spark, "page-topics"))
+    read = views.join(pages, "document_id").groupBy("uuid").agg(*[F.bit_or(w).alias(w) for w in words])
+    found = common_sets(materialize(read.select(*words), fresh_dir(spark, "topics-read")), least)
+
+    def lift(topics: tuple[int, ...], n: int) -> float:
+        return n / users / math.prod(found[(t,)] / users for t in topics)
+
+    rows = [([popular[t] for t in s], n, lift(s, n)) for s, n in found.items() if len(s) > 1]
+    return spark.createDataFrame(rows, schema)
 
 
 PAGES_WITH_SIMILAR_ENTITIES_SQL = """

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from clickwise.operators.itemsets import common_sets
 from clickwise.operators.similarity import similar_sets
 from clickwise.plans import interests
 from tests.oracle import assert_same
@@ -21,6 +22,19 @@ def test_topics_match_reference_sql(spark, data_dir):
     assert_same(interests.topics_read_together(spark, root), root, interests.TOPICS_READ_TOGETHER_SQL)
 
 
+def test_common_sets_of_random_baskets(spark):
+    draw = random.Random(2)
+    baskets = [frozenset(draw.choices([0, 1, 5, 62, 63, 64, 70, 127], k=draw.randint(1, 9))) for _ in range(300)]
+    signed = [[int.from_bytes(sum(1 << i for i in b).to_bytes(16, "little")[at : at + 8], "little", signed=True) for at in (0, 8)] for b in baskets]
+    want = {}
+    for size in range(1, 9):
+        for s in itertools.combinations([0, 1, 5, 62, 63, 64, 70, 127], size):
+            if (n := sum(b.issuperset(s) for b in baskets)) >= 30:
+                want[s] = n
+    assert max(map(len, want)) > 2
+    assert common_sets(spark.createDataFrame(signed, "a long, b long").repartition(3), 30) == want
+
+
 @pytest.mark.parametrize("least", [0.3, 0.5, 0.8, 1.0])
 def test_links_between_random_sets(spark, least):
     draw = random.Random(least)

@@ -81,6 +81,9 @@ def credit_visits(views: DataFrame, shown: DataFrame, within_ms: int = DAY_MS) -
         "timestamp", "display_id", (~F.coalesce(F.col("clicked") == 1, F.lit(False))).alias("passed_by"), "ad_id", "clicked"
     )
     keys = ["uuid", "document_id"]
+    # Most views are of pages that no ad showed their user; they needn't be put in order.
+    shown = materialize(shown, fresh_dir(spark, "shown-ads"))
+    views = views.join(shown.select(*keys), keys, "left_semi")
     ads = shown.select(*keys, "timestamp", ad.alias("ad"), F.lit(0).alias("views"))
     looks = views.select(*keys, "timestamp", F.lit(None).cast(ads.schema["ad"].dataType).alias("ad"), F.lit(1).alias("views"))
     hour = F.floor(F.col("timestamp") / HOUR_MS).alias("hour")

@@ -1,6 +1,6 @@
 """How many rows are put in order to look back in time."""
 
-from clickwise.plans import reading_paths
+from clickwise.plans import reading_paths, users
 
 
 def written(monkeypatch, module):
@@ -16,6 +16,19 @@ def written(monkeypatch, module):
     return counts
 
 
+def test_sums_keep_one_row_for_an_hour_without_moments(spark, monkeypatch):
+    counts = written(monkeypatch, users)
+    # Made-up amounts: 50 in each of two hours, and one moment in the second.
+    amounts = [("u", h * users.HOUR_MS + i, 1.0) for h in (0, 1) for i in range(50)]
+    found = users.sums_before(
+        spark.createDataFrame(amounts, "uuid string, timestamp long, amount double"),
+        spark.createDataFrame([("u", users.HOUR_MS + 10)] * 2, "uuid string, timestamp long"),
+        ["uuid"],
+    )
+    assert [tuple(r) for r in found.collect()] == [("u", users.HOUR_MS + 10, 60.0)]
+    assert counts == [3]
+
+
 def test_views_of_pages_that_no_ad_showed_are_left_out_early(spark, monkeypatch):
     counts = written(monkeypatch, reading_paths)
     # Made-up visits: one to the page of an ad, the others elsewhere.

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from clickwise.operators.link_rank import link_importance
 from clickwise.operators.relational import expand_copies
-from clickwise.plans.users import HOUR_MS, SESSION_GAP_MS
+from clickwise.plans.users import DAY_MS, HOUR_MS, SESSION_GAP_MS
 from clickwise.session import fresh_dir, materialize, read_table
 
-DAY_MS = 24 * HOUR_MS
-
 
 def reading_steps(views: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """``source, target, times``: how often readers went from one page straight to another.

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,3 +81,21 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def dealt_by(df: DataFrame, key: str, label: str) -> Iterator[DataFrame]:
+    """``df`` written once in buckets of ``key``, for many joins on ``key``.
+
+    Each such join then shuffles only its other side.  Afterwards the catalog forgets the
+    table; its files stay.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    place = fresh_dir(spark, label)
+    name = os.path.basename(place).replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", place).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickwise.operators.relational import DISPLAY_CONTEXT
+from clickwise.session import dealt_by
 
 
 def run_impression_context(
@@ -24,16 +25,18 @@ def run_impression_context(
 ) -> None:
     """Join every file now in ``source_dir`` to ``displays`` and append to ``sink_dir``."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    joined = stream.join(displays.select("display_id", *DISPLAY_CONTEXT), "display_id", "inner")
-    query = (
-        joined.writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # Every batch meets all displays, so these are put in place for the join only once.
+    with dealt_by(displays.select("display_id", *DISPLAY_CONTEXT), "display_id", "display-context") as context:
+        query = (
+            stream.join(context, "display_id", "inner")
+            .writeStream.format("parquet")
+            .option("path", sink_dir)
+            .option("checkpointLocation", checkpoint_dir)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def read_impression_context(spark: SparkSession, sink_dir: str) -> DataFrame:

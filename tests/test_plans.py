@@ -8,6 +8,7 @@ from clickwise.models.ctr import SmoothedClickRate
 from clickwise.operators.metrics import average_precision
 from clickwise.operators.ranking import rank_lists
 from clickwise.plans import benchmarks, documents, encoding, quality, scoring, stats
+from clickwise.session import dealt_by
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -89,3 +90,17 @@ def test_validation_splits_hot_ads(spark, tiny_skew):
     assert sum(r.unknown_ad for r in rows) == sum(i % 2 == 0 or i % 997 < 2 for i in range(60_000))
     assert sum(r.unknown_display for r in rows) == 10
     assert "skew=true" in _plan(result)
+
+
+def test_repeated_joins_leave_a_dealt_table_in_place(spark):
+    shown = spark.range(100).withColumnRenamed("id", "display_id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with dealt_by(shown.withColumn("page", F.lit(1)), "display_id", "dealt") as table:
+            joined = shown.join(table, "display_id")
+            assert _plan(joined).count("Exchange hashpartitioning") == 1
+            assert joined.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("dealt")]

@@ -122,28 +122,23 @@ def score_token_nb(
     """``rows`` with the click probability and predicted class; unknown tokens
     are ignored.
 
-    Rows with the same token bag get the same score, so each distinct bag is
-    scored once (explode, join the token table, sum per class, normalise by
-    log-sum-exp) and joined back; every input row, repeats included, keeps
-    its own output row.
+    Rows are written with a number each, so that only this number, not the whole bag,
+    goes along with every token (explode, join the token table, sum per row, normalise
+    by log-sum-exp).  Every input row, repeats included, keeps its own output row.
     """
-    bags = rows.select(tokens).distinct()
+    rows = materialize(rows.withColumn("__row", F.monotonically_increasing_id()), fresh_dir(rows.sparkSession, "token-rows"))
     sums = (
-        bags.select(tokens, F.explode(tokens).alias("token"))
+        rows.select("__row", F.explode(tokens).alias("token"))
         .join(token_table, "token")
-        .groupBy(tokens)
+        .groupBy("__row")
         .agg(F.sum("ll0").alias("__s0"), F.sum("ll1").alias("__s1"))
     )
     l0 = F.lit(priors[0]) + F.coalesce(F.col("__s0"), F.lit(0.0))
     l1 = F.lit(priors[1]) + F.coalesce(F.col("__s1"), F.lit(0.0))
     top = F.greatest(l0, l1)
     prob = F.exp(l1 - top) / (F.exp(l0 - top) + F.exp(l1 - top))
-    scored_bags = bags.join(sums, tokens, "left").select(
-        tokens,
-        prob.alias(out),
-        F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0)).alias(predicted),
-    )
-    return rows.join(scored_bags, tokens)
+    scored = rows.join(sums, "__row", "left").withColumn(out, prob)
+    return scored.withColumn(predicted, F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0))).drop("__row", "__s0", "__s1")
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,7 @@ def token_bag_nb(spark: SparkSession, root: str) -> DataFrame:
     test = impression_tokens(read_table(spark, root, "clicks_test"), displays, ads)
     table, priors = fit_token_nb(train)
     table = materialize(table, fresh_dir(spark, "token-classes"))
-    return score_token_nb(table, priors, test).select(
+    return score_token_nb(table, priors, test.select("display_id", "ad_id", "tokens")).select(
         "display_id", "ad_id", "prediction", "predicted"
     )
 

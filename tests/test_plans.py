@@ -1,9 +1,11 @@
 """Physical plans stay on the JVM and read only the columns they need."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.models.bayes import CategoricalNaiveBayes
+from clickwise.models.bayes import CategoricalNaiveBayes, score_token_nb
 from clickwise.models.ctr import SmoothedClickRate
 from clickwise.operators.metrics import average_precision
 from clickwise.operators.ranking import rank_lists
@@ -104,3 +106,16 @@ def test_repeated_joins_leave_a_dealt_table_in_place(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("dealt")]
+
+
+def test_token_bags_stay_out_of_the_joins(spark):
+    known = spark.createDataFrame([("a", -1.0, -2.0), ("b", -3.0, -1.0)], "token string, ll0 double, ll1 double")
+    rows = spark.createDataFrame([(1, ["a", "b"]), (1, ["a", "b"]), (2, ["a", "new"]), (3, [])], "ad_id long, tokens array<string>")
+    scored = score_token_nb(known, {0: 0.0, 1: 0.0}, rows).select("ad_id", "prediction", "predicted")
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("tokens" in line for line in plan.splitlines() if "Join" in line or "Aggregate" in line)
+    got = sorted(map(tuple, scored.collect()))
+    odds = [1, 1, -1, 0]
+    assert [g[0] for g in got] == [1, 1, 2, 3]
+    assert [g[1] for g in got] == pytest.approx([1 / (1 + math.exp(-x)) for x in odds])
+    assert [g[2] for g in got] == [1, 1, 0, 0]

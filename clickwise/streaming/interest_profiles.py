@@ -4,10 +4,14 @@ A view adds the page's topic confidences to its user's interests, which halve ev
 Interest is stored together with the time that it refers to, so that sums of any two
 parts can be brought to a common time and added, whatever their order of arrival.
 
-Under ``state_dir``, ``views/batch_id=<n>`` holds what batch ``n`` added and
-``profiles/upto=<n>`` all profiles after it.  A retried batch overwrites its own folders
-and so never counts twice.  Profiles are rewritten every few batches only; readers add the
-batches since.  Folders older than the newest profiles are no longer read and may be removed.
+Under ``state_dir``, ``views/batch_id=<n>`` holds the views of batch ``n``, ``topics/since=<n>``
+the pages' topics as given to the run that began with it, and ``profiles/upto=<n>`` all
+profiles after it: one row per user, with arrays over the user's topics.  A view is a small
+profile, too, that of its page's topics; so a user's rows are brought together whole and
+parted by topic only there.  A retried batch overwrites its own folders and so never counts
+twice.  Profiles are rewritten every few batches only; readers add the batches since.
+Folders older than the newest profiles are no longer read, but for the newest topics, and may
+be removed.
 """
 
 from __future__ import annotations
@@ -24,52 +28,57 @@ HALF_LIFE_MS = 86_400_000
 FORGOTTEN = 0.0001
 
 
-def faded(interest: str, since: str, now: Column) -> Column:
+def faded(interest: Column, since: Column, now: Column) -> Column:
     """``interest`` as of ``since``, brought to the time ``now``."""
-    return F.col(interest) * F.pow(F.lit(2.0), (F.col(since) - now) / HALF_LIFE_MS)
+    return interest * F.pow(F.lit(2.0), (since - now) / HALF_LIFE_MS)
 
 
-def added_interest(views: DataFrame, topics: DataFrame) -> DataFrame:
-    """``uuid, topic_id, interest, as_of`` that ``views`` add, as of the latest of them.
+def page_topics(topics: DataFrame) -> DataFrame:
+    """``document_id`` with the arrays ``topic_id`` and ``interest`` that one view of the page adds."""
+    entry = F.struct("topic_id", F.col("confidence_level").cast("float").alias("interest"))
+    pages = topics.where("topic_id IS NOT NULL").groupBy("document_id").agg(F.collect_set(entry).alias("t"))
+    return pages.select("document_id", "t.topic_id", "t.interest")
 
-    One row without user and topic keeps that time even where no viewed page has a topic.
-    """
-    latest = views.agg(F.max("timestamp")).first()[0]
-    now = F.lit(latest).cast("bigint")
-    weight = F.pow(F.lit(2.0), (F.col("timestamp") - now) / HALF_LIFE_MS)
-    read = views.groupBy("uuid", "document_id").agg(F.sum(weight).alias("weight"))
-    interest = read.join(topics, "document_id").groupBy("uuid", "topic_id").agg(
-        F.sum(F.col("weight") * F.col("confidence_level")).alias("interest")
-    )
-    clock = views.sparkSession.range(1).select(F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(0.0))
-    return interest.where("uuid IS NOT NULL").union(clock).withColumn("as_of", now)
 
-
-def newest_profiles(spark: SparkSession, state_dir: str, last_batch: int) -> int:
-    """Batch after which profiles were last written completely, or -1."""
+def newest(spark: SparkSession, folders: str, last_batch: int) -> int:
+    """The latest batch up to ``last_batch`` for which ``folders<batch>`` was written completely, or -1."""
     for n in range(last_batch, -1, -1):
-        if path_exists(spark, f"{state_dir}/profiles/upto={n}/_SUCCESS"):
+        if path_exists(spark, f"{folders}{n}/_SUCCESS"):
             return n
     return -1
 
 
-def merged_profiles(spark: SparkSession, state_dir: str, last_batch: int, known: int) -> DataFrame:
-    """All interests after ``last_batch``: ``uuid, topic_id, interest, as_of, touched``.
+def merged_profiles(spark: SparkSession, state_dir: str, last_batch: int, known: int) -> tuple[DataFrame, Column]:
+    """All interests after ``last_batch``, ``uuid, topic_id, interest, touched``, and the time that they refer to.
 
     They are the profiles of batch ``known`` (-1: none) and what later batches added.
     ``touched`` is the stream's latest time when new views were last merged into the interest.
+    Rows of one user are in one partition.
     """
     columns = ["uuid", "topic_id", "interest", "as_of"]
-    parts = spark.read.parquet(f"{state_dir}/views").where(F.col("batch_id").between(known + 1, last_batch))
-    parts = parts.select(*columns, F.lit(None).cast("bigint").alias("touched"))
+    views = spark.read.parquet(f"{state_dir}/views").where(F.col("batch_id").between(known + 1, last_batch))
+    times = views.select(F.col("timestamp").alias("as_of"))
+    pages = spark.read.parquet(f"{state_dir}/topics/since={newest(spark, f'{state_dir}/topics/since=', last_batch)}")
+    parts = views.where("uuid IS NOT NULL").join(pages, "document_id").withColumnRenamed("timestamp", "as_of")
+    parts = parts.select(*columns, F.lit(None).cast("array<bigint>").alias("touched"))
     if known >= 0:
-        parts = parts.union(spark.read.parquet(f"{state_dir}/profiles/upto={known}").select(*columns, "touched"))
-    latest = F.lit(parts.agg(F.max("as_of")).first()[0]).cast("bigint")
-    return parts.groupBy("uuid", "topic_id").agg(
-        F.sum(faded("interest", "as_of", latest)).alias("interest"),
-        latest.alias("as_of"),
-        F.max(F.coalesce("touched", latest)).alias("touched"),
+        profiles = spark.read.parquet(f"{state_dir}/profiles/upto={known}")
+        times = times.union(profiles.select("as_of"))
+        parts = parts.union(profiles.where("uuid IS NOT NULL").select(*columns, "touched"))
+    latest = F.lit(times.agg(F.max("as_of")).first()[0]).cast("bigint")
+    entries = F.transform(
+        "topic_id",
+        lambda topic, i: F.struct(
+            topic.alias("topic_id"),
+            F.get("interest", i).cast("double").alias("interest"),
+            F.coalesce(F.get("touched", i), latest).alias("touched"),
+        ),
+    )
+    single = parts.repartition("uuid").select("uuid", "as_of", F.explode(entries).alias("t"))
+    merged = single.groupBy("uuid", F.col("t.topic_id").alias("topic_id")).agg(
+        F.sum(faded(F.col("t.interest"), F.col("as_of"), latest)).alias("interest"), F.max("t.touched").alias("touched")
     )
+    return merged, latest
 
 
 def run_interest_profiles(
@@ -88,11 +97,15 @@ def run_interest_profiles(
     Views without a user only move time on.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    topics = topics.select("document_id", "topic_id", "confidence_level").distinct()
+    begun = False
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        nonlocal begun
+        if not begun:
+            page_topics(topics).write.mode("overwrite").parquet(f"{state_dir}/topics/since={batch_id}")
+            begun = True
         views = batch.select("uuid", "document_id", "timestamp")
-        added_interest(views, topics).write.mode("overwrite").parquet(f"{state_dir}/views/batch_id={batch_id}")
+        views.write.mode("overwrite").parquet(f"{state_dir}/views/batch_id={batch_id}")
         if (batch_id + 1) % batches_per_merge == 0:
             write_profiles(spark, state_dir, batch_id)
 
@@ -108,17 +121,22 @@ def run_interest_profiles(
 def write_profiles(spark: SparkSession, state_dir: str, batch_id: int) -> None:
     """Write all profiles after ``batch_id``, without interests and users that have faded away."""
     # A retried batch may have written profiles before; it must not read what it overwrites.
-    merged = merged_profiles(spark, state_dir, batch_id, newest_profiles(spark, state_dir, batch_id - 1))
-    clock = F.col("topic_id").isNull()
-    alive = (F.col("interest") >= FORGOTTEN) | (F.col("as_of") - F.col("touched") < HALF_LIFE_MS)
-    merged.where(clock | alive).write.mode("overwrite").parquet(f"{state_dir}/profiles/upto={batch_id}")
+    known = newest(spark, f"{state_dir}/profiles/upto=", batch_id - 1)
+    merged, latest = merged_profiles(spark, state_dir, batch_id, known)
+    alive = (F.col("interest") >= FORGOTTEN) | (latest - F.col("touched") < HALF_LIFE_MS)
+    entry = F.struct("topic_id", F.col("interest").cast("float").alias("interest"), "touched")
+    users = merged.where(alive).groupBy("uuid").agg(F.collect_list(entry).alias("t"))
+    users = users.select("uuid", "t.topic_id", "t.interest", "t.touched", latest.alias("as_of"))
+    # One row without a user keeps the time even where nobody's interests are left.
+    clock = spark.range(1).select(*[F.lit(None).cast(users.schema[c].dataType).alias(c) for c in users.columns[:-1]], latest.alias("as_of"))
+    users.union(clock).write.mode("overwrite").parquet(f"{state_dir}/profiles/upto={batch_id}")
 
 
 def read_interest_profiles(spark: SparkSession, state_dir: str, least: float = 0.05) -> DataFrame:
     """``uuid, topic_id, interest`` of at least ``least`` as of the latest view taken in."""
     last = spark.read.parquet(f"{state_dir}/views").agg(F.max("batch_id")).first()[0]
-    merged = merged_profiles(spark, state_dir, last, newest_profiles(spark, state_dir, last))
-    return merged.where(F.col("topic_id").isNotNull() & (F.col("interest") >= least)).select("uuid", "topic_id", "interest")
+    merged, _ = merged_profiles(spark, state_dir, last, newest(spark, f"{state_dir}/profiles/upto=", last))
+    return merged.where(F.col("interest") >= least).select("uuid", "topic_id", "interest")
 
 
 # Exact interests from all views at once.

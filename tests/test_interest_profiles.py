@@ -52,3 +52,14 @@ def test_interest_fades_and_forgotten_users_leave(spark):
     assert path_exists(spark, f"{state}/profiles/upto=1/_SUCCESS")
     kept = spark.read.parquet(f"{state}/profiles/upto=1").where("topic_id IS NOT NULL")
     assert {r.uuid for r in kept.collect()} == {"new"}
+
+
+def test_a_user_is_kept_as_one_row(spark):
+    topics = spark.createDataFrame([(1, 7, 0.8), (1, 8, 0.4), (2, 8, 0.5), (2, 9, 0.2)], TOPICS)
+    waves = [[("a", 1, 0), ("b", 2, 0)], [("a", 2, HALF_LIFE_MS), (None, 1, HALF_LIFE_MS)]]
+    state = take_in(spark, [spark.createDataFrame(w, VIEWS) for w in waves], topics, batches_per_merge=2)
+    kept = spark.read.parquet(f"{state}/profiles/upto=1").where("uuid IS NOT NULL").collect()
+    assert sorted((r.uuid, sorted(r.topic_id)) for r in kept) == [("a", [7, 8, 9]), ("b", [8, 9])]
+    got = {(r.uuid, r.topic_id): r.interest for r in read_interest_profiles(spark, state).collect()}
+    want = {("a", 7): 0.4, ("a", 8): 0.7, ("a", 9): 0.2, ("b", 8): 0.25, ("b", 9): 0.1}
+    assert got == pytest.approx(want)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickwise.functions.idlists import format_id_list
 from clickwise.operators.metrics import mean_average_precision, roc_auc
 from clickwise.operators.ranking import rank_lists
-from clickwise.plans.features import EXPORT_ORDER, FEATURE_SETS
+from clickwise.plans.features import EXPORT_ORDER, FEATURE_SETS, in_each_split
 from clickwise.sources.exports import write_ranking_csv
 from clickwise.session import fresh_dir, materialize
 from clickwise.sources.scores import attach_scores, read_score_file
@@ -24,7 +24,7 @@ from clickwise.sources.scores import attach_scores, read_score_file
 def export_table(spark: SparkSession, root: str, name: str = "basic") -> DataFrame:
     """``split, display_id, ad_id, label`` of every exported split, written once
     to the shared checkpoint folder so later steps reuse it."""
-    rows = FEATURE_SETS[name](spark, root).select("split", "display_id", "ad_id", "label")
+    rows = in_each_split(FEATURE_SETS[name](spark, root)).select("split", "display_id", "ad_id", "label")
     return materialize(rows, fresh_dir(spark, "export-rows"))
 
 
@@ -37,7 +37,7 @@ def exported_rows(
     feature set is computed.
     """
     if table is None:
-        table = FEATURE_SETS[name](spark, root)
+        table = in_each_split(FEATURE_SETS[name](spark, root))
     return table.where(F.col("split") == split).select("display_id", "ad_id", "label")
 
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from clickwise.session import fresh_dir, materialize
 
+#: Tokens scored by one task, about.
+TOKENS_PER_TASK = 1 << 17
+
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col(label).isin(0, 1))
@@ -180,9 +183,12 @@ class TokenClassModel:
         """``rows`` (distinct ``key``) with the likeliest ``label`` and its ``probability``.
 
         Scores that are equal at nine decimals tie, and the smaller label wins.  Each
-        row holds one array entry per class, so memory grows with the number of classes only.
+        row holds one array entry per class, and more tokens are dealt to more tasks, so a
+        task's memory grows with the number of classes only.
         """
-        bags = tokens.join(rows, self.key, "left_semi").join(self.tokens, "token")
+        tasks = 1 + tokens.count() // TOKENS_PER_TASK
+        rows = rows.repartition(tasks, self.key)
+        bags = tokens.join(rows, self.key, "left_semi").join(self.tokens, "token").select(self.key, "gains").repartition(tasks, self.key)
         gains = bags.select(self.key, F.explode("gains").alias("g")).groupBy(self.key, "g.label").agg(
             F.sum("g.gain").alias("gain")
         )
